@@ -30,10 +30,9 @@ def sale_date(date_text: Column | str) -> Column:
     Parsing never raises, whatever the session's ANSI setting.
     """
     text = F.trim(as_column(date_text).cast("string"))
-    return F.when(
-        text.rlike(_ISO_DATE_PREFIX),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    # The pattern fixes the shape; Spark's own string-to-date cast (much cheaper
+    # than a datetime formatter) then rejects impossible days such as 2011-02-30.
+    return F.when(text.rlike(_ISO_DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))
 
 
 def sale_date_from_layout(date_text: Column | str, layout: str) -> Column:

@@ -5,10 +5,9 @@ count NULL as one value when present, as the dashboard always has. Spark's
 ``count(DISTINCT c)`` skips NULL, so the exact counts group on the value itself
 (``distinct`` keeps one NULL) and the estimates add one for a NULL seen.
 
-All KPIs over the three inputs come from one aggregation over their union, so
-each input is scanned once and nothing is joined. Distinct values are combined
-map-side before the shuffle, so a product on a tenth of all rows costs one
-partial row per task.
+Each input is scanned once and nothing is joined: per-table one-row results
+are stacked and collapsed. Values are combined map-side before any shuffle, so
+a product on a tenth of all rows costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -74,18 +73,30 @@ def _tagged_union(transactions: DataFrame, stores: DataFrame, cards: DataFrame,
             .unionByName(only_rows(cards, _CARDS)))
 
 
+def _one_row_of(df: DataFrame, **counts) -> DataFrame:
+    """A one-row count frame widened to all KPI columns (NULL where not counted here)."""
+    return df.select(*[(counts[c] if c in counts else F.lit(None)).cast("bigint").alias(c) for c in KPI_COLUMNS])
+
+
 def kpi_summary(transactions: DataFrame, stores: DataFrame, cards: DataFrame,
                 product_col: str = "Product_Code", country_col: str = "Country") -> DataFrame:
-    """One row of five exact BIGINT counts; empty inputs give zeros."""
-    u = _tagged_union(transactions, stores, cards, product_col, country_col)
-    src = F.col("src")
-    is_sale = src == _TRANSACTIONS
-    return u.agg(
-        F.count_if(is_sale).alias("transaction_count"),
-        F.count_if(src == _STORES).alias("store_count"),
-        F.count_distinct(F.when(is_sale, F.struct("product"))).alias("product_count"),
-        F.count_distinct(F.when(is_sale, F.struct("country"))).alias("country_count"),
-        F.count_if(src == _CARDS).alias("user_count"))
+    """One row of five exact BIGINT counts; empty inputs give zeros.
+
+    Transactions are first reduced to their distinct (product, country) pairs
+    with row counts: one hash aggregation per row, combined map-side, so a hot
+    pair costs one row per task. The distinct counts then run over the pairs.
+    The three one-row results are stacked and collapsed, so nothing is joined.
+    """
+    pairs = transactions.groupBy(F.col(product_col).alias("product"),
+                                 F.col(country_col).alias("country")).agg(F.count(F.lit(1)).alias("rows"))
+    sales_counts = pairs.agg(F.sum("rows").alias("transaction_count"),
+                             F.count_distinct(F.struct("product")).alias("product_count"),
+                             F.count_distinct(F.struct("country")).alias("country_count"))
+    stacked = (_one_row_of(sales_counts, transaction_count=F.col("transaction_count"),
+                           product_count=F.col("product_count"), country_count=F.col("country_count"))
+               .unionByName(_one_row_of(row_count(stores, "n"), store_count=F.col("n")))
+               .unionByName(_one_row_of(row_count(cards, "n"), user_count=F.col("n"))))
+    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in KPI_COLUMNS])
 
 
 def kpi_summary_approx(transactions: DataFrame, stores: DataFrame, cards: DataFrame,

@@ -32,10 +32,10 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
     with other part sums (incremental refresh, streaming) without losing
     exactness; :func:`finish_totals` turns it into report rows.
     """
+    # The sale date is projected once, so month and year do not each re-parse it.
     return (transactions
-            .select(F.month(sale_day).alias("month"),
-                    F.year(sale_day).alias("year"),
-                    F.col(amount_col).alias("_amount"))
+            .select(sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
+            .select(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"), "_amount")
             .groupBy("month", "year")
             .agg(*money_sums("_amount")))
 
