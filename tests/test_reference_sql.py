@@ -6,10 +6,12 @@ rows and repeated keys.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.conftest import duck_views
+from tests.conftest import data_root, duck_views
 from tillroll.plans import catalog, kpis, rows, sales
 
 CASES = [
@@ -19,6 +21,8 @@ CASES = [
     ("monthly_series", sales.monthly_series, sales.MONTHLY_SERIES_SQL, False),
     ("monthly_sales_chart", sales.monthly_sales_chart, sales.MONTHLY_SALES_CHART_SQL, False),
     ("monthly_sales_patterned", sales.monthly_sales_patterned, sales.MONTHLY_SALES_PATTERNED_SQL, True),
+    ("monthly_sales_by_store", sales.monthly_sales_by_store, sales.MONTHLY_SALES_BY_STORE_SQL, False),
+    ("monthly_sales_deduplicated", sales.monthly_sales_deduplicated, sales.MONTHLY_SALES_DEDUPLICATED_SQL, True),
     ("project_rename", rows.project_rename, rows.PROJECT_RENAME_SQL, False),
     ("date_month", rows.date_month, rows.DATE_MONTH_SQL, False),
     ("date_year", rows.date_year, rows.DATE_YEAR_SQL, False),
@@ -44,7 +48,5 @@ CASES = [
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, table_set, name, job, sql, ordered):
-    from tests.conftest import data_root
-    import os
     data_dir = os.path.join(data_root(), table_set)
     assert_matches_sql(job(spark, data_dir), duck_views(data_dir), sql, ordered=ordered)

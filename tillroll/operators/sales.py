@@ -120,3 +120,40 @@ def monthly_chart(totals: DataFrame, excluded_year: int = DEFAULT_EXCLUDED_YEAR)
                     (F.col("slot") + 1).cast("int").alias("month"),
                     F.element_at(labels, F.col("slot") + 1).alias("label"),
                     "net_spend_amt"))
+
+
+def monthly_sales_by_store(transactions: DataFrame, stores: DataFrame, date_col: str = "date_id",
+                           amount_col: str = "net_spend_amt") -> DataFrame:
+    """Net spend per store and calendar month, with the store's registered name.
+
+    Columns ``store_id, store_name, month, year, net_spend_amt``; a store id not
+    in the register keeps its rows with a NULL name. Sales are reduced to one
+    row per (store, month) before the join, so the join sees stores × months
+    rows whatever the sales volume, and the online shop's share cannot skew it.
+    """
+    day = sale_date(date_col)
+    parts = (transactions
+             .select("store_id", day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
+             .select("store_id", F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"),
+                     "_amount")
+             .groupBy("store_id", "month", "year")
+             .agg(*money_sums("_amount")))
+    names = stores.select(F.col("store_id").alias("_register_id"), "store_name")
+    joined = parts.join(names, parts["store_id"] == names["_register_id"], "left")
+    return joined.select("store_id", "store_name",
+                         F.col("month").cast("int").alias("month"),
+                         F.col("year").cast("int").alias("year"),
+                         rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt"))
+
+
+def monthly_sales_deduplicated(transactions: DataFrame, key: str = "transaction_id",
+                               date_col: str = "date_id", amount_col: str = "net_spend_amt") -> DataFrame:
+    """Monthly sales counting each till line once, however often it was re-sent.
+
+    Rows sharing ``key`` are exact copies, so any one of them stands for the
+    line. De-duplication needs a shuffle by ``key`` (three columns wide after
+    pruning); copies in the same task are dropped before it.
+    """
+    lines = transactions.select(key, date_col, amount_col).dropDuplicates([key])
+    return monthly_sales(lines, date_col, amount_col)
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales as ops
-from tillroll.plans.sql import MONTHLY_TOTALS
+from tillroll.plans.sql import MONTHLY_TOTALS, SALE_DATE
 from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.json import json_records as to_json_records
 from tillroll.sources.json import read_json_text, write_json_lines
@@ -43,6 +43,21 @@ GROUP BY 1, 2 ORDER BY month NULLS FIRST, year NULLS FIRST
 """
 
 
+MONTHLY_SALES_BY_STORE_SQL = f"""
+WITH parts AS (
+  SELECT store_id, CAST(month(sale_date) AS INTEGER) AS month, CAST(year(sale_date) AS INTEGER) AS year,
+         CAST(round(sum(CAST(net_spend_amt AS DECIMAL(38, 8))), 2) AS DOUBLE) AS net_spend_amt
+  FROM (SELECT store_id, {SALE_DATE} AS sale_date, net_spend_amt FROM transactions)
+  GROUP BY 1, 2, 3)
+SELECT p.store_id, s.store_name, p.month, p.year, p.net_spend_amt
+FROM parts p LEFT JOIN stores s ON s.store_id = p.store_id
+"""
+
+MONTHLY_SALES_DEDUPLICATED_SQL = MONTHLY_TOTALS.replace(
+    "FROM transactions", "FROM (SELECT DISTINCT ON (transaction_id) * FROM transactions)"
+) + " ORDER BY month NULLS FIRST, year NULLS FIRST"
+
+
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net spend per calendar month and year, rounded to pence, ordered by month then year."""
     return ops.monthly_sales(read_table(spark, data_dir, "transactions"))
@@ -94,3 +109,14 @@ def monthly_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_monthly_sales(transactions: DataFrame, out: str) -> None:
     """Write the monthly sales as JSON lines, ordered by month then year, into ``out``."""
     write_json_lines(ops.monthly_sales(transactions), out)
+
+
+def monthly_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net spend per store and calendar month, with the store's registered name."""
+    return ops.monthly_sales_by_store(read_table(spark, data_dir, "transactions"),
+                                      read_table(spark, data_dir, "stores"))
+
+
+def monthly_sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales counting each re-sent till line once."""
+    return ops.monthly_sales_deduplicated(read_table(spark, data_dir, "transactions"))
