@@ -13,7 +13,8 @@ SIZES = [
     (0, "0.0 bytes"), (1023, "1023.0 bytes"), (1024, "1.0 KB"), (1280, "1.2 KB"),
     (1048575, "1024.0 KB"), (1048576, "1.0 MB"), (1073741824, "1.0 GB"),
     (1099511627776, "1.0 TB"), (1125899906842623, "1024.0 TB"), (1125899906842624, None),
-    (-5, "-5.0 bytes"), (None, None),
+    (-5, "-5.0 bytes"), (None, None), (1536, "1.5 KB"),
+    (9223372036854775807, None), (-9223372036854775808, "-9223372036854775808.0 bytes"),
 ]
 
 

@@ -31,20 +31,20 @@ def human_bytes(size: Column | str) -> Column:
                   .when(n < 1024 ** 3, 2)
                   .when(n < 1024 ** 4, 3)
                   .when(n < 1024 ** 5, 4))
+    divisor = F.pow(F.lit(1024), unit_index).cast("bigint")  # a power of two, exact
     tenths = n * 10
-    scaled = None
-    for k in range(1, 5):
-        divisor = F.lit(1024 ** k).cast("bigint")
-        quotient = F.call_function("div", tenths, divisor)
-        remainder = tenths - quotient * divisor
-        rounds_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (quotient % 2 == 1))
-        value = quotient + F.when(rounds_up, 1).otherwise(0)
-        scaled = F.when(unit_index == k, value) if scaled is None else scaled.when(unit_index == k, value)
+    quotient = F.call_function("div", tenths, divisor)
+    remainder = tenths - quotient * divisor
+    rounds_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (quotient % 2 == 1))
+    scaled = quotient + F.when(rounds_up, 1).otherwise(0)
     units = F.array(*[F.lit(u) for u in SIZE_UNITS])
     scaled_text = F.concat(
         F.call_function("div", scaled, F.lit(10)).cast("string"), F.lit("."),
         (scaled % 10).cast("string"), F.lit(" "), F.element_at(units, unit_index + 1))
-    return F.when(unit_index == 0, F.concat(n.cast("string"), F.lit(".0 bytes"))).otherwise(scaled_text)
+    # Whole bytes need no division; the branch also keeps huge negative sizes away
+    # from the multiplication.
+    return F.when(unit_index == 0, F.concat(n.cast("string"), F.lit(".0 bytes"))).when(
+        unit_index > 0, scaled_text)
 
 
 def path_name(path: Column | str) -> Column:
