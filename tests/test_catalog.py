@@ -19,7 +19,7 @@ SIZES = [
 
 
 def python_size_text(num):
-    """The readable size as plain Python formats it: the brute-force reference."""
+    """The readable size as plain Python formats it, computed one value at a time."""
     if num is None or num >= 1024 ** 5:
         return None
     value = float(num)
