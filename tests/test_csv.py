@@ -62,6 +62,17 @@ def test_short_and_long_lines(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(3, None), (4, 5), (7, 8)]
 
 
+def test_repeated_and_missing_header_names(spark, tmp_path):
+    path = _write(tmp_path, "h.csv", "a,a,\n1,2,3\n")
+    assert csv_source.read_csv(spark, path).columns == ["a0", "a1", "_c2"]
+
+
+def test_header_only_file(spark, tmp_path):
+    path = _write(tmp_path, "e.csv", "x,y\n")
+    df = csv_source.read_csv(spark, path)
+    assert df.dtypes == [("x", "string"), ("y", "string")] and df.count() == 0
+
+
 def test_schema_report_per_file(spark, tmp_path):
     a = _write(tmp_path, "alpha.csv", QUOTING)
     b = _write(tmp_path, "beta.csv", TYPES)

@@ -15,8 +15,6 @@ changes nothing. One writer at a time per store.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +30,9 @@ from pyspark.sql.types import (
 from tillroll.functions.dates import sale_date
 from tillroll.functions.money import FINE_POUNDS, WHOLE_PENCE
 from tillroll.operators.sales import finish_totals, merge_parts, month_year_parts, order_by_month
+from tillroll.streaming.publish import newest_partition
 
 VERSION_COLUMN = "version"
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
 _TOTAL, _BATCH = "total", "batch"
 
 STORE_SCHEMA = StructType([
@@ -47,20 +45,14 @@ STORE_SCHEMA = StructType([
 ])
 
 
-def _newest_version(versions: DataFrame) -> int:
-    """The highest ``version=<n>`` folder, read from the file index (no Spark job)."""
-    found = [int(m.group(1)) for m in map(_VERSION_DIR.search, versions.inputFiles()) if m]
-    return max(found, default=0)
-
-
 def _read_store(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
     full = StructType([*STORE_SCHEMA.fields, StructField(VERSION_COLUMN, LongType(), True)])
     try:
         versions = spark.read.schema(full).parquet(store)
     except AnalysisException:
         return None, 0
-    newest = _newest_version(versions)
-    if newest == 0:
+    newest = newest_partition(versions, VERSION_COLUMN)
+    if newest is None:
         return None, 0
     return versions.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN), newest
 

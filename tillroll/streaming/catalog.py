@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.catalog import file_catalog
+from tillroll.streaming.publish import start_with_trigger
 
 
 def file_catalog_stream(listing: DataFrame, dedupe: bool = False) -> DataFrame:
@@ -29,9 +30,7 @@ def start_file_catalog(listing: DataFrame, published: str, checkpoint: str, avai
               .writeStream.outputMode("append").format("parquet")
               .option("path", published)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
+    return start_with_trigger(writer, available_now, processing_time)
 
 
 def published_file_catalog(spark: SparkSession, published: str) -> DataFrame:

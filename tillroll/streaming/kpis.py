@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.kpis import KPI_COLUMNS, row_count
-from tillroll.streaming.publish import latest_snapshot, snapshot_writer
+from tillroll.streaming.publish import latest_snapshot, snapshot_writer, start_with_trigger
 
 KPI_SCHEMA = StructType([StructField(name, LongType(), True) for name in KPI_COLUMNS])
 
@@ -61,9 +61,7 @@ def start_kpi_summary(transactions: DataFrame, stores: DataFrame, cards: DataFra
               .foreachBatch(snapshot_writer(published,
                                             lambda pairs: counts_from_pairs(pairs, store_total, user_total)))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
+    return start_with_trigger(writer, available_now, processing_time)
 
 
 def published_kpis(spark: SparkSession, published: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tillroll.functions.dates import sale_date
 from tillroll.operators.sales import finish_totals, month_year_parts, order_by_month
-from tillroll.streaming.publish import latest_snapshot, snapshot_writer
+from tillroll.streaming.publish import latest_snapshot, snapshot_writer, start_with_trigger
 
 MONTHLY_SCHEMA = StructType([
     StructField("month", IntegerType(), True),
@@ -45,9 +45,7 @@ def start_monthly_sales(transactions: DataFrame, published: str, checkpoint: str
               .writeStream.outputMode("complete")
               .foreachBatch(snapshot_writer(published, finish_totals))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
+    return start_with_trigger(writer, available_now, processing_time)
 
 
 def published_monthly_sales(spark: SparkSession, published: str) -> DataFrame:

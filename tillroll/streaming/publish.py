@@ -10,11 +10,13 @@ newest batch id, so they never see a half-updated result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
@@ -28,14 +30,31 @@ def snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame]) -> Call
     return publish
 
 
+def newest_partition(df: DataFrame, column: str) -> int | None:
+    """The highest ``<column>=<n>`` folder among ``df``'s files, read from Spark's
+    file index on the driver (no job is run)."""
+    pattern = re.compile(rf"/{re.escape(column)}=(\d+)/")
+    found = [int(m.group(1)) for m in map(pattern.search, df.inputFiles()) if m]
+    return max(found, default=None)
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest published snapshot (empty before the first batch)."""
     full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)])
     try:
         published = spark.read.schema(full).parquet(path)
-        newest = published.agg(F.max(BATCH_COLUMN)).first()[0]
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    newest = newest_partition(published, BATCH_COLUMN)
     if newest is None:
         return spark.createDataFrame([], schema)
     return published.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN).distinct()
+
+
+def start_with_trigger(writer: DataStreamWriter, available_now: bool,
+                       processing_time: str | None) -> StreamingQuery:
+    """Start ``writer``: drain what has arrived and stop, or run every ``processing_time``."""
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=processing_time or "1 minute").start()
+
