@@ -56,3 +56,31 @@ def test_kpi_summary_scans_each_input_once(spark, sf_dir):
     plan = kpi_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     for table in ("transactions", "stores", "cards"):
         assert plan.count(f"{table}.parquet") == 1, plan
+
+
+def test_card_activity_uses_latest_registration(spark):
+    import datetime as dt
+
+    from tillroll.operators.cards import card_activity
+
+    d = dt.date
+    # Made-up registrations: card 1 re-issued as gold, card 2 registered twice,
+    # card 3 with no issue date, card 9 never registered.
+    cards = spark.createDataFrame(
+        [(1, d(2009, 1, 1), "standard"), (1, d(2010, 6, 1), " Gold"), (2, d(2008, 1, 1), "SILVER"),
+         (2, d(2008, 1, 1), "silver"), (3, None, "staff")],
+        "card_id bigint, issued_on date, card_tier string")
+    tx = spark.createDataFrame(
+        [(1, 10.0), (1, 5.5), (2, 1.25), (3, 2.0), (9, 4.0), (None, 3.0), (None, None)],
+        "card_id bigint, net_spend_amt double")
+    rows = {r["card_tier"]: tuple(r)[1:] for r in card_activity(tx, cards).collect()}
+    assert rows == {"gold": (1, 2, 15.5), "silver": (1, 1, 1.25), "staff": (1, 1, 2.0),
+                    "unregistered": (1, 1, 4.0), "guest": (0, 2, 3.0)}
+
+
+def test_value_variants_group_spellings(spark):
+    df = spark.createDataFrame([("UK",), ("U.K.",), ("uk ",), ("France",), (" France",), ("Spain",), (None,)],
+                               "Country string")
+    rows = {r["variant"]: (r["canonical"], r["variants"]) for r in kpis.value_variants(df).collect()}
+    assert rows["U.K."] == ("uk", 3) and rows[" France"] == ("france", 2)
+    assert rows["Spain"] == ("spain", 1) and rows[None] == (None, 1)

@@ -12,7 +12,7 @@ a product on a tenth of all rows costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KPI_COLUMNS = ("transaction_count", "store_count", "product_count", "country_count", "user_count")
@@ -39,6 +39,27 @@ def distinct_count(df: DataFrame, column: str, name: str) -> DataFrame:
     return distinct_values(df, column).agg(F.count(F.lit(1)).alias(name))
 
 
+def canonical_text(value: Column) -> Column:
+    """Lower case, without surrounding spaces or dots: ``U.K.`` and ``uk `` become ``uk``."""
+    return F.lower(F.trim(F.regexp_replace(value, r"\.", "")))
+
+
+def value_variants(df: DataFrame, column: str = "Country") -> DataFrame:
+    """Each spelling of a value with its row count, grouped under a canonical key.
+
+    Columns ``canonical, variant, rows, variants``: ``variants`` is the number
+    of spellings sharing the canonical key (see :func:`canonical_text`), so any
+    row with ``variants > 1`` is a spelling the distinct counts treat as a value
+    of its own. Rows are counted per spelling first (map-side combined), so the
+    window that follows sees one row per distinct spelling, not per sale.
+    """
+    spellings = df.groupBy(F.col(column).alias("variant")).agg(F.count(F.lit(1)).alias("rows"))
+    keyed = spellings.withColumn("canonical", canonical_text(F.col("variant")))
+    per_key = Window.partitionBy("canonical")
+    return keyed.select("canonical", "variant", "rows",
+                        F.count(F.lit(1)).over(per_key).alias("variants"))
+
+
 def approx_distinct_count(df: DataFrame, column: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: an estimate of the distinct values of ``column``, NULL counting as one.
 

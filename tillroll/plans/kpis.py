@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import cards as card_ops
 from tillroll.operators import kpis as ops
 from tillroll.sources.json import json_records
 from tillroll.sources.tables import read_table
@@ -39,6 +40,30 @@ SELECT CAST(json_object('transaction_count', transaction_count, 'store_count', s
 FROM ({KPI_SUMMARY_SQL})
 """
 
+COUNTRY_VARIANTS_SQL = """
+WITH v AS (SELECT Country AS variant, count(*) AS rows FROM transactions GROUP BY 1)
+SELECT lower(trim(replace(variant, '.', ''))) AS canonical, variant, CAST(rows AS BIGINT) AS rows,
+       CAST(count(*) OVER (PARTITION BY lower(trim(replace(variant, '.', '')))) AS BIGINT) AS variants
+FROM v
+"""
+
+CARD_ACTIVITY_SQL = """
+WITH tiers AS (
+  SELECT card_id, tier FROM (
+    SELECT card_id, issued_on, coalesce(lower(trim(card_tier)), 'unknown') AS tier FROM cards
+    WHERE card_id IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY issued_on DESC NULLS LAST, tier DESC) = 1),
+per_card AS (
+  SELECT card_id, count(*) AS n, sum(CAST(net_spend_amt AS DECIMAL(38, 8))) AS amount
+  FROM transactions GROUP BY card_id)
+SELECT CASE WHEN p.card_id IS NULL THEN 'guest' ELSE coalesce(t.tier, 'unregistered') END AS card_tier,
+       CAST(count(p.card_id) AS BIGINT) AS cards,
+       CAST(sum(p.n) AS BIGINT) AS transaction_count,
+       CAST(round(sum(p.amount), 2) AS DOUBLE) AS net_spend_amt
+FROM per_card p LEFT JOIN tiers t ON t.card_id = p.card_id
+GROUP BY 1
+"""
+
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "transactions"),
@@ -100,3 +125,15 @@ def kpi_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline counts as one JSON object ``record``."""
     return json_records(ops.kpi_summary(*_tables(spark, data_dir)))
+
+
+def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of the shoppers' country with its rows, under a canonical key."""
+    return ops.value_variants(read_table(spark, data_dir, "transactions"), "Country")
+
+
+def card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and net spend by loyalty-card tier, guests and unregistered cards apart."""
+    return card_ops.card_activity(read_table(spark, data_dir, "transactions"),
+                                  read_table(spark, data_dir, "cards"))
+
