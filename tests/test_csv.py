@@ -104,11 +104,13 @@ def test_separator_guess(lines, sep):
     assert guess_separator(lines) == sep
 
 
-def test_inspect_latin1_semicolon_file(spark, tmp_path):
+@pytest.mark.parametrize("encoding,expected", [
+    ("latin-1", "ISO-8859-1"), ("utf-16", "UTF-16"), ("utf-8-sig", "UTF-8"), ("utf-8", "UTF-8")])
+def test_inspect_semicolon_file_in_any_encoding(spark, tmp_path, encoding, expected):
     text = "land;seit;anzahl\nÍsland;7/3/2011;1\nTürkiye;31/12/2011;2\n"
-    path = _write(tmp_path, "export.csv", text, encoding="latin-1")
+    path = _write(tmp_path, "export.csv", text, encoding=encoding)
     rows = {r["name"]: r for r in inspect_csv(spark, path).collect()}
     assert set(rows) == {"land", "seit", "anzahl"}
     assert rows["seit"]["date_layout"] == "d/M/yyyy"
     assert rows["anzahl"]["type"] == "integer"
-    assert rows["land"]["encoding"] == "ISO-8859-1" and rows["land"]["separator"] == ";"
+    assert rows["land"]["encoding"] == expected and rows["land"]["separator"] == ";"

@@ -121,3 +121,13 @@ def test_layout_parsing_never_raises_under_ansi(spark):
     df = spark.createDataFrame([("garbage",), ("2011-02-30",)], "date_id string")
     assert sales.monthly_totals_with_layout(
         df.withColumn("net_spend_amt", F.lit(1.0)), "yyyy-MM-dd").count() == 1
+
+
+def test_round_amount_halves_away_from_zero(spark):
+    from tillroll.operators.rows import with_rounded_amount
+
+    df = spark.createDataFrame([(1, 1.005), (2, -0.125), (3, 0.125), (4, None), (5, 2.675), (6, -1.0)],
+                               "transaction_id bigint, net_spend_amt double")
+    got = dict(spark_rows(with_rounded_amount(df)))
+    assert got == {1: 1.01, 2: -0.13, 3: 0.13, 4: None, 5: 2.68, 6: -1.0}
+
