@@ -17,6 +17,7 @@ from tillroll.functions.money import (
     FINE_POUNDS,
     WHOLE_PENCE,
     merged_money_sums,
+    money_parts,
     money_sums,
     rounded_total,
 )
@@ -40,6 +41,20 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
             .agg(*money_sums("_amount")))
 
 
+def month_year_row_parts(transactions: DataFrame, sale_day: Column,
+                         amount_col: str = "net_spend_amt") -> DataFrame:
+    """Per-row ``month, year, whole_pence, fine_pounds``, not yet summed.
+
+    Union these with stored part sums and :func:`merge_parts` them to fold new
+    rows into existing totals in a single aggregation.
+    """
+    whole, fine = money_parts("_amount")
+    return (transactions
+            .select(sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
+            .select(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"),
+                    whole.alias(WHOLE_PENCE), fine.alias(FINE_POUNDS)))
+
+
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Merge several part-sum rows of the same (month, year) into one."""
     return parts.groupBy("month", "year").agg(*merged_money_sums())

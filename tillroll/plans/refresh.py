@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from tillroll.functions.dates import sale_date
 from tillroll.functions.money import FINE_POUNDS, WHOLE_PENCE
-from tillroll.operators.sales import finish_totals, merge_parts, month_year_parts, order_by_month
+from tillroll.operators.sales import finish_totals, merge_parts, month_year_row_parts, order_by_month
 from tillroll.streaming.publish import newest_partition
 
 VERSION_COLUMN = "version"
@@ -76,10 +76,13 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str
         seen = state.where((F.col("kind") == _BATCH) & (F.col("batch_id") == batch_id)).limit(1)
         if seen.count() > 0:
             return False
-    new_parts = month_year_parts(batch, sale_date(date_col), amount_col)
+    # One aggregation folds the batch's rows into the stored part sums; the
+    # batch is combined map-side, so the shuffle carries a few rows per month.
+    new_rows = month_year_row_parts(batch, sale_date(date_col), amount_col)
     if state is not None:
         old_parts = state.where(F.col("kind") == _TOTAL).select("month", "year", WHOLE_PENCE, FINE_POUNDS)
-        new_parts = merge_parts(old_parts.unionByName(new_parts))
+        new_rows = old_parts.unionByName(new_rows)
+    new_parts = merge_parts(new_rows)
     totals = new_parts.select(F.lit(_TOTAL).alias("kind"), "month", "year", WHOLE_PENCE, FINE_POUNDS,
                               F.lit(None).cast("string").alias("batch_id"))
     ledger = spark.createDataFrame([(_BATCH, None, None, None, None, batch_id)], STORE_SCHEMA)
