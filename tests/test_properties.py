@@ -75,3 +75,19 @@ def test_no_python_in_any_plan(spark, sf_dir):
 def test_monthly_aggregation_combines_before_shuffle(spark, sf_dir):
     plan = _plan(sales_jobs.monthly_sales(spark, sf_dir))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_joins_are_equi_joins(spark, sf_dir):
+    frames = [catalog_jobs.directory_catalog(spark, sf_dir), catalog_jobs.data_folder_browser(spark, sf_dir),
+              sales_jobs.monthly_sales_by_store(spark, sf_dir), kpi_jobs.card_activity(spark, sf_dir),
+              kpi_jobs.kpi_summary(spark, sf_dir)]
+    for df in frames:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+
+
+def test_sales_are_aggregated_before_joining_registers(spark, sf_dir):
+    for df in (sales_jobs.monthly_sales_by_store(spark, sf_dir), kpi_jobs.card_activity(spark, sf_dir)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        join_at = plan.index("Join")
+        assert "Aggregate" in plan[join_at:], plan
