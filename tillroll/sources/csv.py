@@ -31,7 +31,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-CSV_READ_DEFAULTS = {"header": True, "inferSchema": True, "multiLine": True, "escape": '"'}
+CSV_READ_DEFAULTS = {
+    "header": True,
+    "inferSchema": True,
+    "samplingRatio": 1.0,
+    "multiLine": True,
+    "escape": '"',
+}
 
 SCHEMA_ROW = StructType([
     StructField("position", IntegerType(), False),
@@ -135,7 +141,7 @@ def list_datasets(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     marker = urlparse(root).path.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path"))
-    relative = F.substring_index(F.col("path"), marker, -1)
+    relative = F.substr(F.col("path"), F.instr(F.col("path"), marker) + len(marker))
     names = (files.select(F.substring_index(relative, "/", 1).alias("dataset"),
                           F.instr(relative, "/").alias("depth_mark"))
              .where(F.col("depth_mark") > 0)
