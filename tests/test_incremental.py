@@ -82,3 +82,22 @@ def test_refresh_merges_and_ignores_repeats(spark, tmp_path, batches):
     got = spark_rows(refresh.stored_monthly_totals(spark, store))
     assert_rows_equal(got, spark_rows(sales.monthly_sales(_union(batches))), ordered=True)
     assert sorted(r[0] for r in spark_rows(refresh.applied_batches(spark, store))) == ["b0", "b1", "b2"]
+
+
+def test_restart_without_new_files_changes_nothing(spark, tmp_path, batches):
+    published = _run(spark, tmp_path, batches, monthly_stream.start_monthly_sales)
+    before = spark_rows(monthly_stream.published_monthly_sales(spark, published))
+    stream = spark.readStream.schema(batches[0].schema).parquet(str(tmp_path / "landing"))
+    monthly_stream.start_monthly_sales(stream, published, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark_rows(monthly_stream.published_monthly_sales(spark, published)) == before
+
+
+def test_file_catalog_lists_each_entry_once_after_restart(spark, tmp_path):
+    schema = "entry_path string, entry_kind string, size_bytes bigint"
+    parts = [spark.createDataFrame([("/a/x.csv", "file", 10)], schema),
+             spark.createDataFrame([("/a/y.csv", "file", 20)], schema)]
+    published = _run(spark, tmp_path, parts, catalog_stream.start_file_catalog)
+    stream = spark.readStream.schema(parts[0].schema).parquet(str(tmp_path / "landing"))
+    catalog_stream.start_file_catalog(stream, published, str(tmp_path / "checkpoint")).awaitTermination()
+    paths = [r["entry_path"] for r in catalog_stream.published_file_catalog(spark, published).collect()]
+    assert sorted(paths) == ["/a/x.csv", "/a/y.csv"]
