@@ -131,3 +131,12 @@ def test_round_amount_halves_away_from_zero(spark):
     got = dict(spark_rows(with_rounded_amount(df)))
     assert got == {1: 1.01, 2: -0.13, 3: 0.13, 4: None, 5: 2.68, 6: -1.0}
 
+
+
+def test_monthly_sales_by_store_keeps_unknown_stores_and_ignores_register_repeats(spark):
+    tx = spark.createDataFrame([("2011-01-05", 10.0, 1), ("2011-01-06", 2.5, 1), ("2011-02-01", 1.0, 7)],
+                               "date_id string, net_spend_amt double, store_id bigint")
+    stores = spark.createDataFrame([(1, "High Street"), (1, "High Street"), (2, "Mall")],
+                                   "store_id bigint, store_name string")
+    rows = sorted(spark_rows(sales.monthly_sales_by_store(tx, stores)), key=lambda r: r[0])
+    assert rows == [(1, "High Street", 1, 2011, 12.5), (7, None, 2, 2011, 1.0)]

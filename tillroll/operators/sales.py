@@ -153,7 +153,8 @@ def monthly_sales_by_store(transactions: DataFrame, stores: DataFrame, date_col:
                      "_amount")
              .groupBy("store_id", "month", "year")
              .agg(*money_sums("_amount")))
-    names = stores.select(F.col("store_id").alias("_register_id"), "store_name")
+    # One name per store id, so a repeated register row can never double a store's sales.
+    names = stores.groupBy(F.col("store_id").alias("_register_id")).agg(F.max("store_name").alias("store_name"))
     joined = parts.join(names, parts["store_id"] == names["_register_id"], "left")
     return joined.select("store_id", "store_name",
                          F.col("month").cast("int").alias("month"),
