@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll.sources import csv as csv_source
-from tillroll.sources.inspect import guess_separator, inspect_csv
+from tillroll.sources.inspect import inspect_csv, separator_from, sniff_lines
 
 QUOTING = 'id,note\n1,"two\nlines"\n2,"a, b"\n3,"say ""hi"""\n4,\n'
 
@@ -94,14 +94,21 @@ def test_dataset_catalog_skips_marker_files(spark, tmp_path):
     assert sorted(tuple(r) for r in summary.collect()) == [("one", 2), ("two", 2)]
 
 
-@pytest.mark.parametrize("lines,sep", [
-    (["a;b;c", "1;2;3"], ";"),
-    (["a\tb", "1\t2,5"], "\t"),
-    (["a,b|c", "1,2|3", "4,5|6"], ","),
-    (["single"], ","),
+@pytest.mark.parametrize("modes,sep", [
+    ({";": 2, ",": 0}, ";"),
+    ({"\t": 1, ",": 1}, ","),
+    ({"\t": 3, ",": 1}, "\t"),
+    ({"|": 4, ",": 2, ";": 0}, "|"),
+    ({}, ","),
 ])
-def test_separator_guess(lines, sep):
-    assert guess_separator(lines) == sep
+def test_separator_choice(modes, sep):
+    assert separator_from(modes) == sep
+
+
+def test_separator_from_all_lines(spark, tmp_path):
+    text = "a|b|c\n" + "1|2,5|x\n" * 20 + 'q|"multi\nline"|z\n'
+    path = _write(tmp_path, "pipes.csv", text)
+    assert separator_from(sniff_lines(spark, path)["modes"]) == "|"
 
 
 @pytest.mark.parametrize("encoding,expected", [

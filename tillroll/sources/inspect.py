@@ -4,9 +4,9 @@ Exports arrive in many shapes: ``;`` or tab separated, in Windows code pages,
 with dates such as ``31/12/2011``. :func:`inspect_csv` finds the shape before
 inferring types:
 
-1. the encoding is checked over all lines in one aggregation, and the
-   separator is guessed from the first lines (a bounded sample, the one thing
-   brought to the driver);
+1. encoding and separator come from one aggregation over all lines: invalid
+   UTF-8 or NUL characters, and per candidate separator its most common count
+   per line;
 2. Spark infers the types from all records;
 3. text columns are tested against common date layouts in one aggregation
    pass over all rows, so a date column stored as text is reported with its
@@ -28,45 +28,41 @@ CANDIDATE_SEPARATORS = (",", ";", "\t", "|")
 CANDIDATE_LAYOUTS = ("d/M/yyyy", "d/M/yyyy H:mm", "d/M/yyyy H:mm:ss", "M/d/yyyy", "M/d/yyyy H:mm",
                      "d.M.yyyy", "d-M-yyyy", "yyyy/M/d", "yyyyMMdd")
 
-SAMPLE_LINES = 50
 _BOM = "﻿"
 
 
-def guess_encoding(spark: SparkSession, path: str) -> str:
-    """``UTF-16`` when lines hold NUL characters, ``ISO-8859-1`` when any line is
-    not valid UTF-8, else ``UTF-8``; one aggregation pass over all lines."""
+def sniff_lines(spark: SparkSession, path: str) -> dict:
+    """One aggregation over every text line of the input.
+
+    Returns ``nul`` and ``invalid`` (lines holding NUL characters, lines that are
+    not valid UTF-8) and, per candidate separator, ``modes[sep]``: the most
+    common number of times it occurs on a line (0 when it rarely occurs).
+    """
     line = F.col("value")
+    per_sep = [F.mode(F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))).alias(f"s{i}")
+               for i, sep in enumerate(CANDIDATE_SEPARATORS)]
     found = spark.read.text(path).agg(
         F.count_if(F.instr(line, "\x00") > 0).alias("nul"),
-        F.count_if(~F.is_valid_utf8(line)).alias("invalid")).first()
-    if found["nul"]:
+        F.count_if(~F.is_valid_utf8(line)).alias("invalid"),
+        *per_sep).first()
+    modes = {sep: found[f"s{i}"] or 0 for i, sep in enumerate(CANDIDATE_SEPARATORS)}
+    return {"nul": found["nul"], "invalid": found["invalid"], "modes": modes}
+
+
+def encoding_from(sniffed: dict) -> str:
+    """``UTF-16`` when lines hold NUL characters, ``ISO-8859-1`` when any line is
+    not valid UTF-8, else ``UTF-8``."""
+    if sniffed["nul"]:
         return "UTF-16"
-    if found["invalid"]:
+    if sniffed["invalid"]:
         return "ISO-8859-1"
     return "UTF-8"
 
 
-def guess_separator(lines: list[str]) -> str:
-    """The candidate that splits the header most consistently with the lines after it."""
-    lines = [line for line in lines if line.strip()]
-    if not lines:
-        return ","
-    best, best_score = ",", (-1.0, 0)
-    for sep in CANDIDATE_SEPARATORS:
-        width = lines[0].count(sep)
-        if width == 0:
-            continue
-        rest = lines[1:]
-        agreement = sum(line.count(sep) == width for line in rest) / len(rest) if rest else 1.0
-        score = (agreement, width)
-        if score > best_score:
-            best, best_score = sep, score
-    return best
-
-
-def sample_lines(spark: SparkSession, path: str, limit: int = SAMPLE_LINES) -> list[str]:
-    """The first ``limit`` text lines of the input (decoded as UTF-8)."""
-    return [row.value for row in spark.read.text(path).limit(limit).collect()]
+def separator_from(modes: dict[str, int]) -> str:
+    """The candidate splitting the typical line into the most fields; ``,`` if none occurs."""
+    best = max(CANDIDATE_SEPARATORS, key=lambda sep: (modes.get(sep, 0), -CANDIDATE_SEPARATORS.index(sep)))
+    return best if modes.get(best, 0) > 0 else ","
 
 
 def date_layouts(df: DataFrame, layouts: tuple[str, ...] = CANDIDATE_LAYOUTS) -> dict[str, str]:
@@ -103,11 +99,11 @@ def inspect_csv(spark: SparkSession, path: str, *, encoding: str | None = None,
     Columns ``position, name, nullable, type, date_layout, separator, encoding``;
     ``date_layout`` names the layout of a text column holding dates, else NULL.
     """
-    lines = sample_lines(spark, path)
-    encoding = encoding or guess_encoding(spark, path)
-    if sep is None:
-        # Separators are ASCII, so undecodable bytes elsewhere do not disturb the count.
-        sep = guess_separator([line.lstrip(_BOM) for line in lines])
+    if encoding is None or sep is None:
+        # Separators are ASCII, so undecodable bytes elsewhere do not disturb the counts.
+        sniffed = sniff_lines(spark, path)
+        encoding = encoding or encoding_from(sniffed)
+        sep = sep or separator_from(sniffed["modes"])
     df = read_csv(spark, path, header=header, sep=sep, encoding=encoding)
     renamed = {c: c.lstrip(_BOM) for c in df.columns if c.startswith(_BOM)}
     df = df.withColumnsRenamed(renamed) if renamed else df
