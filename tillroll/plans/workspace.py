@@ -16,7 +16,7 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error if the session names none."""
-    folder = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR_CONF, None) or _context_checkpoint_dir(spark)
     if not folder:
         raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set: name a folder every executor can reach")
     return folder.rstrip("/")
@@ -25,3 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``SparkContext.setCheckpointDir``, where a context exists
+    (a Spark Connect session has none)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
