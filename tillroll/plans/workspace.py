@@ -32,6 +32,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     (a Spark Connect session has none)."""
     try:
         return spark.sparkContext.getCheckpointDir()
-    except Exception:
+    except (AttributeError, NotImplementedError):
         return None
 
