@@ -99,5 +99,9 @@ def run(argv: list[str]) -> None:
         result.show(args.rows, truncate=False)
 
 
-if __name__ == "__main__":
+def main() -> None:
     run(sys.argv[1:])
+
+
+if __name__ == "__main__":
+    main()
