@@ -103,3 +103,29 @@ def test_folder_browser_defaults_to_top_folders(listing):
     assert by_name["big.bin"]["size_text"] is None
     assert "n.csv" not in by_name and "deep" not in by_name
     assert by_name["a.csv"]["root_name"] == "x"
+
+
+@pytest.mark.parametrize("root", ["/mnt/retail/landing/site001", "C:\\retail\\exports\\site001",
+                                  "C:\\retail\\exports\\site001\\archive", "/nowhere"])
+def test_root_views_equal_filtered_full_views(spark, sf_dir, root):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources.tables import read_table
+
+    listing = read_table(spark, sf_dir, "file_listing")
+    by_parent = F.col("parent_path") == root
+    pairs = [(catalog.file_catalog(listing, root), catalog.file_catalog(listing).where(by_parent)),
+             (catalog.directory_catalog(listing, root),
+              catalog.with_path_parts(listing.where(F.col("entry_kind") == "dir")).where(by_parent)
+              .select("parent_path", catalog.path_name("parent_path").alias("parent_name"), "name", "entry_path"))]
+    for rooted, filtered in pairs:
+        assert sorted(map(tuple, rooted.collect())) == sorted(map(tuple, filtered.collect()))
+
+
+def test_root_prefix_reaches_the_scan(spark, sf_dir):
+    from tillroll.sources.tables import read_table
+
+    df = catalog.file_catalog(read_table(spark, sf_dir, "file_listing"), "/mnt/retail/landing/site001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "StringStartsWith(entry_p" in pushed.split("ReadSchema")[0]

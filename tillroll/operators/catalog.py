@@ -22,6 +22,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.sizes import human_bytes, path_name, path_parent
 
 
+def _inside(root: str):
+    """Entries whose parent is ``root``. The prefix test is implied by it and is
+    pushed into the Parquet scan, where it skips row groups of other folders."""
+    return F.col("entry_path").startswith(root) & (F.col("parent_path") == F.lit(root))
+
+
 def with_path_parts(listing: DataFrame, path_col: str = "entry_path") -> DataFrame:
     """Add ``parent_path`` and ``name`` derived from the entry path."""
     return listing.withColumn("parent_path", path_parent(path_col)).withColumn("name", path_name(path_col))
@@ -35,7 +41,7 @@ def file_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     """
     entries = with_path_parts(listing.where(F.col("entry_kind") == "file"))
     if root is not None:
-        entries = entries.where(F.col("parent_path") == F.lit(root))
+        entries = entries.where(_inside(root))
     return entries.select("parent_path", "name",
                           F.col("size_bytes").cast("bigint").alias("size_bytes"),
                           human_bytes("size_bytes").alias("size_text"),
@@ -51,7 +57,7 @@ def directory_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     """
     folders = with_path_parts(listing.where(F.col("entry_kind") == "dir"))
     if root is not None:
-        children = folders.where(F.col("parent_path") == F.lit(root))
+        children = folders.where(_inside(root))
     else:
         listed = folders.select(F.col("entry_path").alias("_folder"))
         children = folders.join(listed, folders["parent_path"] == listed["_folder"], "left_semi")
@@ -77,7 +83,7 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     """
     entries = with_path_parts(listing)
     if root is not None:
-        inside = entries.where(F.col("parent_path") == F.lit(root))
+        inside = entries.where(_inside(root))
     else:
         roots = top_folders(listing).select(F.col("entry_path").alias("_root"))
         inside = entries.join(roots, entries["parent_path"] == roots["_root"], "left_semi")
