@@ -42,16 +42,16 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
 
 
 def month_year_row_parts(transactions: DataFrame, sale_day: Column,
-                         amount_col: str = "net_spend_amt") -> DataFrame:
-    """Per-row ``month, year, whole_pence, fine_pounds``, not yet summed.
+                         amount_col: str = "net_spend_amt", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-row ``month, year, whole_pence, fine_pounds`` (after the ``keep`` columns), not yet summed.
 
     Union these with stored part sums and :func:`merge_parts` them to fold new
     rows into existing totals in a single aggregation.
     """
     whole, fine = money_parts("_amount")
     return (transactions
-            .select(sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
-            .select(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"),
+            .select(*keep, sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
+            .select(*keep, F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"),
                     whole.alias(WHOLE_PENCE), fine.alias(FINE_POUNDS)))
 
 
@@ -166,10 +166,10 @@ def monthly_sales_deduplicated(transactions: DataFrame, key: str = "transaction_
                                date_col: str = "date_id", amount_col: str = "net_spend_amt") -> DataFrame:
     """Monthly sales counting each till line once, however often it was re-sent.
 
-    Rows sharing ``key`` are exact copies, so any one of them stands for the
-    line. De-duplication needs a shuffle by ``key`` (three columns wide after
-    pruning); copies in the same task are dropped before it.
+    Rows sharing ``key`` are exact copies, so a line is identified by its key
+    together with its month, year and money parts. De-duplicating on those five
+    fixed-width numbers (copies in one task drop out before the shuffle) moves
+    less data than carrying the date text along, and any copy stands for the line.
     """
-    lines = transactions.select(key, date_col, amount_col).dropDuplicates([key])
-    return monthly_sales(lines, date_col, amount_col)
-
+    lines = month_year_row_parts(transactions, sale_date(date_col), amount_col, keep=(key,)).distinct()
+    return order_by_month(finish_totals(merge_parts(lines)))
