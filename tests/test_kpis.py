@@ -84,3 +84,12 @@ def test_value_variants_group_spellings(spark):
     rows = {r["variant"]: (r["canonical"], r["variants"]) for r in kpis.value_variants(df).collect()}
     assert rows["U.K."] == ("uk", 3) and rows[" France"] == ("france", 2)
     assert rows["Spain"] == ("spain", 1) and rows[None] == (None, 1)
+
+
+def test_store_kpis_include_quiet_and_unknown_stores(spark):
+    tx = spark.createDataFrame(
+        [(1, "P1", "UK", 10), (1, "P1", None, None), (1, None, "uk", 10), (9, "P2", "UK", 11)],
+        "store_id bigint, Product_Code string, Country string, card_id bigint")
+    stores = spark.createDataFrame([(1, "High Street"), (2, "Mall")], "store_id bigint, store_name string")
+    rows = {r["store_id"]: tuple(r)[1:] for r in kpis.store_kpis(tx, stores).collect()}
+    assert rows == {1: ("High Street", 3, 2, 3, 1), 2: ("Mall", 0, 0, 0, 0), 9: (None, 1, 1, 1, 1)}

@@ -39,6 +39,7 @@ CASES = [
     ("kpi_json", kpis.kpi_json, kpis.KPI_JSON_SQL, False),
     ("country_variants", kpis.country_variants, kpis.COUNTRY_VARIANTS_SQL, False),
     ("card_activity", kpis.card_activity, kpis.CARD_ACTIVITY_SQL, False),
+    ("store_kpis", kpis.store_kpis, kpis.STORE_KPIS_SQL, False),
     ("human_bytes", catalog.human_bytes, catalog.HUMAN_BYTES_SQL, False),
     ("path_basename", catalog.path_basename, catalog.PATH_BASENAME_SQL, False),
     ("file_catalog", catalog.file_catalog, catalog.FILE_CATALOG_SQL, False),

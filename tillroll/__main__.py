@@ -50,6 +50,7 @@ DATA_FOLDER_JOBS = {
     "kpi_json": kpis.kpi_json,
     "country_variants": kpis.country_variants,
     "card_activity": kpis.card_activity,
+    "store_kpis": kpis.store_kpis,
     "human_bytes": catalog.human_bytes,
     "path_basename": catalog.path_basename,
     "file_catalog": catalog.file_catalog,

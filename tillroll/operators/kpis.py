@@ -60,6 +60,33 @@ def value_variants(df: DataFrame, column: str = "Country") -> DataFrame:
                         F.count(F.lit(1)).over(per_key).alias("variants"))
 
 
+def _distinct_with_null(column: str) -> Column:
+    return F.count_distinct(F.struct(column))
+
+
+def store_kpis(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Headline counts per store: ``store_id, store_name, transaction_count,
+    product_count, country_count, card_count``.
+
+    Distinct products and countries count NULL as one value; ``card_count``
+    counts distinct cards (guests have none). Stores in the register without
+    sales get zeros; store ids with sales but no register row keep a NULL name.
+    Sales are reduced to one row per store before the full outer join, so the
+    join sees register-sized inputs on both sides.
+    """
+    per_store = transactions.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        _distinct_with_null("Product_Code").alias("product_count"),
+        _distinct_with_null("Country").alias("country_count"),
+        F.count_distinct("card_id").alias("card_count"))
+    register = stores.groupBy(F.col("store_id").alias("_register_id")).agg(
+        F.max("store_name").alias("store_name"))
+    joined = per_store.join(register, per_store["store_id"] == register["_register_id"], "full_outer")
+    counts = ("transaction_count", "product_count", "country_count", "card_count")
+    return joined.select(F.coalesce("store_id", "_register_id").alias("store_id"), "store_name",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def approx_distinct_count(df: DataFrame, column: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: an estimate of the distinct values of ``column``, NULL counting as one.
 

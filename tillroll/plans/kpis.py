@@ -64,6 +64,22 @@ FROM per_card p LEFT JOIN tiers t ON t.card_id = p.card_id
 GROUP BY 1
 """
 
+STORE_KPIS_SQL = """
+WITH per_store AS (
+  SELECT store_id, count(*) AS transaction_count,
+         count(DISTINCT Product_Code) + max(CASE WHEN Product_Code IS NULL THEN 1 ELSE 0 END) AS product_count,
+         count(DISTINCT Country) + max(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS country_count,
+         count(DISTINCT card_id) AS card_count
+  FROM transactions GROUP BY store_id),
+register AS (SELECT store_id, max(store_name) AS store_name FROM stores GROUP BY store_id)
+SELECT coalesce(p.store_id, r.store_id) AS store_id, r.store_name,
+       CAST(coalesce(p.transaction_count, 0) AS BIGINT) AS transaction_count,
+       CAST(coalesce(p.product_count, 0) AS BIGINT) AS product_count,
+       CAST(coalesce(p.country_count, 0) AS BIGINT) AS country_count,
+       CAST(coalesce(p.card_count, 0) AS BIGINT) AS card_count
+FROM per_store p FULL OUTER JOIN register r ON p.store_id = r.store_id
+"""
+
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "transactions"),
@@ -137,3 +153,8 @@ def card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_ops.card_activity(read_table(spark, data_dir, "transactions"),
                                   read_table(spark, data_dir, "cards"))
 
+
+def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counts per store, stores without sales included."""
+    return ops.store_kpis(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "stores"))
+
