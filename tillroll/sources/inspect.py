@@ -28,7 +28,7 @@ CANDIDATE_SEPARATORS = (",", ";", "\t", "|")
 CANDIDATE_LAYOUTS = ("d/M/yyyy", "d/M/yyyy H:mm", "d/M/yyyy H:mm:ss", "M/d/yyyy", "M/d/yyyy H:mm",
                      "d.M.yyyy", "d-M-yyyy", "yyyy/M/d", "yyyyMMdd")
 
-_BOM = "﻿"
+_BOM = "\ufeff"  # byte-order mark some editors put before the header
 
 
 def sniff_lines(spark: SparkSession, path: str) -> dict:
