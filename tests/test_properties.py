@@ -91,3 +91,24 @@ def test_sales_are_aggregated_before_joining_registers(spark, sf_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         join_at = plan.index("Join")
         assert "Aggregate" in plan[join_at:], plan
+
+
+def test_catalog_joins_broadcast_folder_sets_when_few(spark, sf_dir):
+    for df in (catalog_jobs.data_folder_browser(spark, sf_dir), catalog_jobs.directory_catalog(spark, sf_dir)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
+
+
+def test_catalog_joins_shuffle_beyond_the_folder_limit(spark, sf_dir, monkeypatch):
+    from tillroll.operators import catalog as catalog_ops
+
+    monkeypatch.setattr(catalog_ops, "BROADCAST_FOLDER_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = catalog_jobs.data_folder_browser(spark, sf_dir)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        rows = df.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and rows == catalog_jobs.data_folder_browser(spark, sf_dir).count()

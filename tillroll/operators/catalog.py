@@ -6,12 +6,13 @@ entry's parent is its path up to the last ``/`` or ``\\`` and its name the text
 after it. Paths compare exactly, case included.
 
 Filtering by a given root is a narrow, shuffle-free scan. Finding folders whose
-parent is (or is not) listed is a semi or anti join on path strings. No side of
-those joins has a size bound known in advance, so no broadcast is forced:
-adaptive execution measures the shuffled sides and turns the join into a
-broadcast join when one is small (the set of top folders always is), and splits
-a hot parent folder (a tree's top folder can hold most of the files) across
-tasks with its skew-join handling.
+parent is (or is not) listed is a semi or anti join on path strings. In each of
+those joins one side is a set of folder paths, bounded by the number of folders.
+The folders are counted first (a scan of one column with the filter pushed
+down); below :data:`BROADCAST_FOLDER_LIMIT` that side is broadcast, so the
+listing itself is never shuffled and a hot parent folder (a tree's top folder
+can hold most of the files) cannot skew anything. Above the limit the joins
+shuffle both sides, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sizes import human_bytes, path_name, path_parent
 
+# Folder-path sets up to this many paths (about 100 bytes each) are broadcast.
+BROADCAST_FOLDER_LIMIT = 500_000
+
+
+def folder_count(listing: DataFrame) -> int:
+    """Number of folder entries: the bound on every folder-path set joined here."""
+    return listing.where(F.col("entry_kind") == "dir").count()
+
+
+def _small_side(paths: DataFrame, folders: int) -> DataFrame:
+    """Broadcast a folder-path set when the folder count shows it is small."""
+    return F.broadcast(paths) if folders <= BROADCAST_FOLDER_LIMIT else paths
+
 
 def _inside(root: str):
     """Entries whose parent is ``root``. The prefix test is implied by it and is
@@ -59,18 +73,27 @@ def directory_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     if root is not None:
         children = folders.where(_inside(root))
     else:
-        listed = folders.select(F.col("entry_path").alias("_folder"))
+        listed = _small_side(folders.select(F.col("entry_path").alias("_folder")), folder_count(listing))
         children = folders.join(listed, folders["parent_path"] == listed["_folder"], "left_semi")
     return children.select("parent_path",
                            path_name("parent_path").alias("parent_name"),
                            "name", "entry_path")
 
 
-def top_folders(listing: DataFrame) -> DataFrame:
-    """Folders whose parent is not in the listing (one ``entry_path`` column)."""
+def top_folders(listing: DataFrame, folders_listed: int | None = None) -> DataFrame:
+    """Folders whose parent is not in the listing (one ``entry_path`` column).
+
+    Only listed paths that are some folder's parent matter, so the listing is
+    first reduced to those by a semi join against the folders' parents (a set
+    no larger than the folder count); the anti join then runs between two
+    folder-sized sides instead of shuffling every entry path.
+    """
+    count = folder_count(listing) if folders_listed is None else folders_listed
     folders = with_path_parts(listing.where(F.col("entry_kind") == "dir"))
+    parents = folders.select(F.col("parent_path").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     listed = listing.select(F.col("entry_path").alias("_listed"))
-    return (folders.join(listed, folders["parent_path"] == listed["_listed"], "left_anti")
+    listed_parents = listed.join(_small_side(parents, count), listed["_listed"] == parents["_parent"], "left_semi")
+    return (folders.join(listed_parents, folders["parent_path"] == listed_parents["_listed"], "left_anti")
             .select("entry_path"))
 
 
@@ -85,7 +108,8 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     if root is not None:
         inside = entries.where(_inside(root))
     else:
-        roots = top_folders(listing).select(F.col("entry_path").alias("_root"))
+        count = folder_count(listing)
+        roots = _small_side(top_folders(listing, count).select(F.col("entry_path").alias("_root")), count)
         inside = entries.join(roots, entries["parent_path"] == roots["_root"], "left_semi")
     is_file = F.col("entry_kind") == "file"
     size = F.when(is_file, F.col("size_bytes").cast("bigint"))
