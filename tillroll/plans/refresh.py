@@ -73,8 +73,8 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str
     """
     state, version = _read_store(spark, store)
     if state is not None:
-        seen = state.where((F.col("kind") == _BATCH) & (F.col("batch_id") == batch_id)).limit(1)
-        if seen.count() > 0:
+        seen = state.where((F.col("kind") == _BATCH) & (F.col("batch_id") == batch_id))
+        if not seen.isEmpty():
             return False
     # One aggregation folds the batch's rows into the stored part sums; the
     # batch is combined map-side, so the shuffle carries a few rows per month.
