@@ -20,3 +20,8 @@ def test_csv_jobs_take_several_inputs():
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         parse_args(["drop_everything"])
+
+
+def test_refresh_takes_batch_id_and_store():
+    args = parse_args(["refresh_monthly", "--batch", "/b", "--batch-id", "2011-12-02", "--store", "/s"])
+    assert (args.batch, args.batch_id, args.store) == ("/b", "2011-12-02", "/s")

@@ -6,6 +6,7 @@ Examples::
     python -m tillroll kpi_summary --data-dir /data/retail --out /reports/kpi --format json
     python -m tillroll describe_csv --csv /exports/transactions/
     python -m tillroll monthly_sales_report --csv /exports/transactions/ --out /reports/monthly
+    python -m tillroll refresh_monthly --batch /loads/2011-12-02/ --batch-id 2011-12-02 --store /shared/monthly
 
 Without ``--out`` the first rows are shown; with it the full result is written
 by the executors into a new folder.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import catalog, kpis, reports, rows, sales
+from tillroll.plans import catalog, kpis, refresh, reports, rows, sales
 from tillroll.session import build_session
 from tillroll.sources.csv import describe_csv
 from tillroll.sources.inspect import inspect_csv
@@ -60,21 +61,33 @@ DATA_FOLDER_JOBS = {
 
 CSV_JOBS = ("describe_csv", "inspect_csv", "monthly_sales_report", "kpi_report")
 
+STORE_JOBS = ("refresh_monthly",)
+
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted([*DATA_FOLDER_JOBS, *CSV_JOBS]))
+    parser.add_argument("job", choices=sorted([*DATA_FOLDER_JOBS, *CSV_JOBS, *STORE_JOBS]))
     parser.add_argument("--data-dir", help="folder with transactions.parquet, cards.parquet, …")
     parser.add_argument("--csv", nargs="+", help="CSV input(s); for kpi_report: transactions cards stores")
     parser.add_argument("--out", help="new folder for the full result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=50, help="rows shown without --out")
+    parser.add_argument("--batch", help="refresh_monthly: folder of newly loaded transactions (Parquet)")
+    parser.add_argument("--batch-id", help="refresh_monthly: the batch's id; a batch is applied once")
+    parser.add_argument("--store", help="refresh_monthly: the stored monthly totals folder")
     return parser.parse_args(argv)
 
 
 def run(argv: list[str]) -> None:
     args = parse_args(argv)
     spark = build_session()
+    if args.job == "refresh_monthly":
+        if not (args.batch and args.batch_id and args.store):
+            raise SystemExit("--batch, --batch-id and --store are required for this job")
+        applied = refresh.apply_batch(spark, args.store, spark.read.parquet(args.batch), args.batch_id)
+        print(f"batch {args.batch_id} {'applied' if applied else 'was applied before; nothing changed'}")
+        refresh.stored_monthly_totals(spark, args.store).show(args.rows, truncate=False)
+        return
     if args.job in DATA_FOLDER_JOBS:
         if not args.data_dir:
             raise SystemExit("--data-dir is required for this job")
