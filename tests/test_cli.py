@@ -25,3 +25,7 @@ def test_unknown_job_is_refused():
 def test_refresh_takes_batch_id_and_store():
     args = parse_args(["refresh_monthly", "--batch", "/b", "--batch-id", "2011-12-02", "--store", "/s"])
     assert (args.batch, args.batch_id, args.store) == ("/b", "2011-12-02", "/s")
+
+
+def test_browse_folder_takes_a_root():
+    assert parse_args(["browse_folder", "--root", "/exports"]).root == "/exports"

@@ -6,6 +6,7 @@ Examples::
     python -m tillroll kpi_summary --data-dir /data/retail --out /reports/kpi --format json
     python -m tillroll describe_csv --csv /exports/transactions/
     python -m tillroll monthly_sales_report --csv /exports/transactions/ --out /reports/monthly
+    python -m tillroll browse_folder --root /exports
     python -m tillroll refresh_monthly --batch /loads/2011-12-02/ --batch-id 2011-12-02 --store /shared/monthly
 
 Without ``--out`` the first rows are shown; with it the full result is written
@@ -19,7 +20,9 @@ import sys
 
 from tillroll.plans import catalog, kpis, refresh, reports, rows, sales
 from tillroll.session import build_session
+from tillroll.operators.catalog import folder_browser
 from tillroll.sources.csv import describe_csv
+from tillroll.sources.folders import listing_from_folder
 from tillroll.sources.inspect import inspect_csv
 
 # Jobs over a data folder holding one Parquet dataset per table.
@@ -63,10 +66,12 @@ CSV_JOBS = ("describe_csv", "inspect_csv", "monthly_sales_report", "kpi_report")
 
 STORE_JOBS = ("refresh_monthly",)
 
+FOLDER_JOBS = ("browse_folder",)
+
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted([*DATA_FOLDER_JOBS, *CSV_JOBS, *STORE_JOBS]))
+    parser.add_argument("job", choices=sorted([*DATA_FOLDER_JOBS, *CSV_JOBS, *STORE_JOBS, *FOLDER_JOBS]))
     parser.add_argument("--data-dir", help="folder with transactions.parquet, cards.parquet, …")
     parser.add_argument("--csv", nargs="+", help="CSV input(s); for kpi_report: transactions cards stores")
     parser.add_argument("--out", help="new folder for the full result")
@@ -75,6 +80,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--batch", help="refresh_monthly: folder of newly loaded transactions (Parquet)")
     parser.add_argument("--batch-id", help="refresh_monthly: the batch's id; a batch is applied once")
     parser.add_argument("--store", help="refresh_monthly: the stored monthly totals folder")
+    parser.add_argument("--root", help="browse_folder: the folder to show")
     return parser.parse_args(argv)
 
 
@@ -88,7 +94,11 @@ def run(argv: list[str]) -> None:
         print(f"batch {args.batch_id} {'applied' if applied else 'was applied before; nothing changed'}")
         refresh.stored_monthly_totals(spark, args.store).show(args.rows, truncate=False)
         return
-    if args.job in DATA_FOLDER_JOBS:
+    if args.job == "browse_folder":
+        if not args.root:
+            raise SystemExit("--root is required for this job")
+        result = folder_browser(listing_from_folder(spark, args.root), args.root.rstrip("/"))
+    elif args.job in DATA_FOLDER_JOBS:
         if not args.data_dir:
             raise SystemExit("--data-dir is required for this job")
         result = DATA_FOLDER_JOBS[args.job](spark, args.data_dir)
