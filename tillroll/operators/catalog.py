@@ -66,8 +66,9 @@ def directory_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     """Folders and their immediate subfolders.
 
     With ``root``: the folders whose parent is ``root``. Without: every folder
-    whose parent is itself a listed folder. Columns ``parent_path, parent_name,
-    name, entry_path``. ``key=value`` folders are ordinary folders here.
+    whose parent is itself a listed folder (the folders are counted first, one
+    small job, to choose the join). Columns ``parent_path, parent_name, name,
+    entry_path``. ``key=value`` folders are ordinary folders here.
     """
     folders = with_path_parts(listing.where(F.col("entry_kind") == "dir"))
     if root is not None:
@@ -93,6 +94,7 @@ def top_folders(listing: DataFrame, folders_listed: int | None = None) -> DataFr
     parents = folders.select(F.col("parent_path").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     listed = listing.select(F.col("entry_path").alias("_listed"))
     listed_parents = listed.join(_small_side(parents, count), listed["_listed"] == parents["_parent"], "left_semi")
+    listed_parents = _small_side(listed_parents, count)
     return (folders.join(listed_parents, folders["parent_path"] == listed_parents["_listed"], "left_anti")
             .select("entry_path"))
 
@@ -100,8 +102,8 @@ def top_folders(listing: DataFrame, folders_listed: int | None = None) -> DataFr
 def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     """What a folder view shows: the entries directly inside a root folder.
 
-    With ``root``: that folder. Without: every top folder (see :func:`top_folders`).
-    Columns ``root_path, root_name, kind, name, entry_path, size_bytes,
+    With ``root``: that folder. Without: every top folder (see :func:`top_folders`;
+    the folders are counted first, one small job, to choose the joins). Columns ``root_path, root_name, kind, name, entry_path, size_bytes,
     size_text``; folders have NULL sizes. Deeper entries do not appear.
     """
     entries = with_path_parts(listing)
