@@ -25,7 +25,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
