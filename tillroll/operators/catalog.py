@@ -93,8 +93,8 @@ def top_folders(listing: DataFrame, folders_listed: int | None = None) -> DataFr
     folders = with_path_parts(listing.where(F.col("entry_kind") == "dir"))
     parents = folders.select(F.col("parent_path").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     listed = listing.select(F.col("entry_path").alias("_listed"))
-    listed_parents = listed.join(_small_side(parents, count), listed["_listed"] == parents["_parent"], "left_semi")
-    listed_parents = _small_side(listed_parents, count)
+    parents = _small_side(parents, count)
+    listed_parents = _small_side(listed.join(parents, listed["_listed"] == parents["_parent"], "left_semi"), count)
     return (folders.join(listed_parents, folders["parent_path"] == listed_parents["_listed"], "left_anti")
             .select("entry_path"))
 
