@@ -103,7 +103,8 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     """What a folder view shows: the entries directly inside a root folder.
 
     With ``root``: that folder. Without: every top folder (see :func:`top_folders`;
-    the folders are counted first, one small job, to choose the joins). Columns ``root_path, root_name, kind, name, entry_path, size_bytes,
+    the folders are counted first, one small job, to choose the joins).
+    Columns ``root_path, root_name, kind, name, entry_path, size_bytes,
     size_text``; folders have NULL sizes. Deeper entries do not appear.
     """
     entries = with_path_parts(listing)
