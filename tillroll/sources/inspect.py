@@ -1,6 +1,6 @@
 """Schema inspection for any CSV file a user picks.
 
-Exports arrive in many shapes: ``;`` or tab separated, in Windows code pages,
+Exports arrive in many shapes: ``;`` or tab separated, in Latin-1 or UTF-16,
 with dates such as ``31/12/2011``. :func:`inspect_csv` finds the shape before
 inferring types:
 
