@@ -40,3 +40,11 @@ def test_catalogs_browse_the_tree(spark, tmp_path):
     view = {(r["root_name"], r["kind"], r["name"]) for r in catalog.folder_browser(listing).collect()}
     assert view == {("exports", "file", "a.csv"), ("exports", "file", "c d.csv"),
                     ("exports", "dir", "sub"), ("exports", "dir", "year=2011")}
+
+
+def test_root_given_as_uri(spark, tmp_path):
+    root = _tree(tmp_path)
+    uri = "file://" + root
+    listing = listing_from_folder(spark, uri)
+    files = {r["name"] for r in catalog.file_catalog(listing, uri).collect()}
+    assert files == {"a.csv", "c d.csv"}

@@ -112,3 +112,15 @@ def test_catalog_joins_shuffle_beyond_the_folder_limit(spark, sf_dir, monkeypatc
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and rows == catalog_jobs.data_folder_browser(spark, sf_dir).count()
+
+
+def test_series_and_chart_agree_with_monthly_totals(spark, odd_dir):
+    tx = read_table(spark, odd_dir, "transactions")
+    totals = {(r["year"], r["month"]): r["net_spend_amt"] for r in sales.monthly_totals(tx).collect()
+              if r["year"] is not None}
+    series = {r["year"]: r["amounts"] for r in sales.monthly_series(sales.monthly_totals(tx)).collect()}
+    chart = {(r["year"], r["month"]): r["net_spend_amt"]
+             for r in sales.monthly_chart(sales.monthly_totals(tx), excluded_year=2010).collect()}
+    for year, amounts in series.items():
+        assert [totals.get((year, m)) for m in range(1, 13)] == list(amounts)
+    assert chart == {(y, m): totals.get((y, m)) for y in series if y != 2010 for m in range(1, 13)}
