@@ -121,3 +121,13 @@ def test_inspect_semicolon_file_in_any_encoding(spark, tmp_path, encoding, expec
     assert rows["seit"]["date_layout"] == "d/M/yyyy"
     assert rows["anzahl"]["type"] == "integer"
     assert rows["land"]["encoding"] == expected and rows["land"]["separator"] == ";"
+
+
+def test_header_detection(spark, tmp_path):
+    from tillroll.sources.inspect import has_header
+
+    with_names = _write(tmp_path, "named.csv", "id;when;amount\n1;2011-01-05;2.5\n2;2011-01-06;3\n")
+    bare = _write(tmp_path, "bare.csv", "1;2011-01-05;2.5\n2;2011-01-06;3\n")
+    assert has_header(spark, with_names, sep=";") and not has_header(spark, bare, sep=";")
+    rows = inspect_csv(spark, bare, header=None).collect()
+    assert [(r["name"], r["type"]) for r in rows] == [("_c0", "integer"), ("_c1", "date"), ("_c2", "double")]

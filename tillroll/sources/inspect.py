@@ -15,11 +15,13 @@ inferring types:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.sources.csv import SCHEMA_ROW, read_csv, schema_rows
+from tillroll.sources.csv import SCHEMA_ROW, infer_csv_schema, read_csv, schema_rows
 
 # Separators tried, in order of preference when equally consistent.
 CANDIDATE_SEPARATORS = (",", ";", "\t", "|")
@@ -92,18 +94,38 @@ def date_layouts(df: DataFrame, layouts: tuple[str, ...] = CANDIDATE_LAYOUTS) ->
     return found
 
 
+def has_header(spark: SparkSession, path: str, **options) -> bool:
+    """Whether the first line names the columns rather than holding data.
+
+    Types are inferred twice, with and without a header row (two inference jobs,
+    run concurrently). A header shows as a column that is typed without its
+    first line but text with it. Files of text columns only are taken to have
+    a header, the usual case.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        named_job = pool.submit(infer_csv_schema, spark, path, header=True, **options)
+        raw_job = pool.submit(infer_csv_schema, spark, path, header=False, **options)
+        named, raw = named_job.result(), raw_job.result()
+    text_only = all(isinstance(f.dataType, StringType) for f in raw.fields)
+    return text_only or any(isinstance(r.dataType, StringType) and not isinstance(n.dataType, StringType)
+                            for n, r in zip(named.fields, raw.fields))
+
+
 def inspect_csv(spark: SparkSession, path: str, *, encoding: str | None = None,
-                sep: str | None = None, header: bool = True) -> DataFrame:
+                sep: str | None = None, header: bool | None = True) -> DataFrame:
     """Describe any CSV input: one row per column.
 
     Columns ``position, name, nullable, type, date_layout, separator, encoding``;
     ``date_layout`` names the layout of a text column holding dates, else NULL.
+    ``header=None`` detects whether the first line is a header (see :func:`has_header`).
     """
     if encoding is None or sep is None:
         # Separators are ASCII, so undecodable bytes elsewhere do not disturb the counts.
         sniffed = sniff_lines(spark, path)
         encoding = encoding or encoding_from(sniffed)
         sep = sep or separator_from(sniffed["modes"])
+    if header is None:
+        header = has_header(spark, path, sep=sep, encoding=encoding)
     df = read_csv(spark, path, header=header, sep=sep, encoding=encoding)
     renamed = {c: c.lstrip(_BOM) for c in df.columns if c.startswith(_BOM)}
     df = df.withColumnsRenamed(renamed) if renamed else df
