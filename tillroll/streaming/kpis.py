@@ -8,7 +8,7 @@ bounded set, the product range) plus one row counter. Its complete output gives
 exact counts after every batch: the row counter's total, and the number of
 product and country groups. NULL is one group, so it counts as one value.
 
-Stores and cards are read as they stand when the query starts.
+Stores and cards are read as they stand at each batch.
 """
 
 from __future__ import annotations
@@ -53,13 +53,19 @@ def counts_from_pairs(pairs: DataFrame, store_count: int, user_count: int) -> Da
 def start_kpi_summary(transactions: DataFrame, stores: DataFrame, cards: DataFrame, published: str,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Start keeping the five counts of a transactions stream published under ``published``."""
-    store_total = row_count(stores, "n").first()["n"]
-    user_total = row_count(cards, "n").first()["n"]
+    """Start keeping the five counts of a transactions stream published under ``published``.
+
+    Stores and cards are counted again for every batch, as they stand then (a
+    row count reads no columns of a Parquet table).
+    """
+    def counts(pairs: DataFrame) -> DataFrame:
+        store_total = row_count(stores, "n").first()["n"]
+        user_total = row_count(cards, "n").first()["n"]
+        return counts_from_pairs(pairs, store_total, user_total)
+
     writer = (kpi_pairs_stream(transactions)
               .writeStream.outputMode("complete")
-              .foreachBatch(snapshot_writer(published,
-                                            lambda pairs: counts_from_pairs(pairs, store_total, user_total)))
+              .foreachBatch(snapshot_writer(published, counts))
               .option("checkpointLocation", checkpoint))
     return start_with_trigger(writer, available_now, processing_time)
 
