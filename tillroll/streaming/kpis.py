@@ -8,7 +8,7 @@ bounded set, the product range) plus one row counter. Its complete output gives
 exact counts after every batch: the row counter's total, and the number of
 product and country groups. NULL is one group, so it counts as one value.
 
-Stores and cards are read as they stand at each batch.
+Stores and cards are counted at each batch.
 """
 
 from __future__ import annotations
@@ -55,8 +55,10 @@ def start_kpi_summary(transactions: DataFrame, stores: DataFrame, cards: DataFra
                       processing_time: str | None = None) -> StreamingQuery:
     """Start keeping the five counts of a transactions stream published under ``published``.
 
-    Stores and cards are counted again for every batch, as they stand then (a
-    row count reads no columns of a Parquet table).
+    Stores and cards are counted again for every batch (a row count reads no
+    columns of a Parquet table). A DataFrame read from files keeps the file list
+    it was created with; pass catalog tables (``spark.table``) to see rows added
+    to them while the stream runs.
     """
     def counts(pairs: DataFrame) -> DataFrame:
         store_total = row_count(stores, "n").first()["n"]
