@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tests.plans import physical_plan
 from tillroll.functions.sizes import human_bytes, path_name, path_parent
 from tillroll.operators import catalog
 
@@ -126,6 +127,6 @@ def test_root_prefix_reaches_the_scan(spark, sf_dir):
     from tillroll.sources.tables import read_table
 
     df = catalog.file_catalog(read_table(spark, sf_dir, "file_listing"), "/mnt/retail/landing/site001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(df)
     pushed = plan[plan.index("PushedFilters"):]
     assert "StringStartsWith(entry_p" in pushed.split("ReadSchema")[0]

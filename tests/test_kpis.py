@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.test_sales import TX_ROWS, TX_SCHEMA
+from tests.plans import physical_plan
 from tillroll.operators import kpis
 
 KPI_ROW = ["transaction_count", "store_count", "product_count", "country_count", "user_count"]
@@ -53,7 +54,7 @@ def test_approx_within_five_percent(spark):
 
 def test_kpi_summary_scans_each_input_once(spark, sf_dir):
     from tillroll.plans.kpis import kpi_summary
-    plan = kpi_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(kpi_summary(spark, sf_dir))
     for table in ("transactions", "stores", "cards"):
         assert plan.count(f"{table}.parquet") == 1, plan
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_equal, spark_rows
+from tests.plans import optimized_plan, physical_plan
 from tillroll.functions.dates import sale_date
 from tillroll.functions.money import money_sums, rounded_total
 from tillroll.operators import kpis, sales
@@ -55,11 +56,11 @@ def test_exact_total_matches_decimal_arithmetic(spark, amounts):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def test_monthly_scan_reads_two_columns(spark, sf_dir):
-    plan = sales_jobs.monthly_sales(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(sales_jobs.monthly_sales(spark, sf_dir))
     assert "ReadSchema: struct<date_id:string,net_spend_amt:double>" in plan
 
 
@@ -88,7 +89,7 @@ def test_joins_are_equi_joins(spark, sf_dir):
 
 def test_sales_are_aggregated_before_joining_registers(spark, sf_dir):
     for df in (sales_jobs.monthly_sales_by_store(spark, sf_dir), kpi_jobs.card_activity(spark, sf_dir)):
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        plan = optimized_plan(df)
         join_at = plan.index("Join")
         assert "Aggregate" in plan[join_at:], plan
 
@@ -96,7 +97,7 @@ def test_sales_are_aggregated_before_joining_registers(spark, sf_dir):
 def test_catalog_joins_broadcast_folder_sets_when_few(spark, sf_dir):
     for df in (catalog_jobs.data_folder_browser(spark, sf_dir), catalog_jobs.directory_catalog(spark, sf_dir)):
         df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(df)
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
 
 
@@ -107,7 +108,7 @@ def test_catalog_joins_shuffle_beyond_the_folder_limit(spark, sf_dir, monkeypatc
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = catalog_jobs.data_folder_browser(spark, sf_dir)
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(df)
         rows = df.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
