@@ -23,6 +23,7 @@ CASES = [
     ("monthly_sales_patterned", sales.monthly_sales_patterned, sales.MONTHLY_SALES_PATTERNED_SQL, True),
     ("monthly_sales_by_store", sales.monthly_sales_by_store, sales.MONTHLY_SALES_BY_STORE_SQL, False),
     ("monthly_sales_deduplicated", sales.monthly_sales_deduplicated, sales.MONTHLY_SALES_DEDUPLICATED_SQL, True),
+    ("late_load_report", sales.late_load_report, sales.LATE_LOAD_REPORT_SQL, True),
     ("project_rename", rows.project_rename, rows.PROJECT_RENAME_SQL, False),
     ("date_month", rows.date_month, rows.DATE_MONTH_SQL, False),
     ("date_year", rows.date_year, rows.DATE_YEAR_SQL, False),

@@ -140,3 +140,19 @@ def test_monthly_sales_by_store_keeps_unknown_stores_and_ignores_register_repeat
                                    "store_id bigint, store_name string")
     rows = sorted(spark_rows(sales.monthly_sales_by_store(tx, stores)), key=lambda r: r[0])
     assert rows == [(1, "High Street", 1, 2011, 12.5), (7, None, 2, 2011, 1.0)]
+
+
+def test_late_load_bands(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    rows = [("2011-01-05", dt.datetime(2011, 1, 5, 23, 0, tzinfo=utc), 1.0),
+            ("2011-01-05", dt.datetime(2011, 1, 6, 2, 0, tzinfo=utc), 2.0),
+            ("2011-01-05 18:00:00", dt.datetime(2011, 1, 12, 0, 0, tzinfo=utc), 3.0),
+            ("2011-01-05", dt.datetime(2011, 5, 6, 0, 0, tzinfo=utc), 4.0),
+            ("N/A", dt.datetime(2011, 1, 6, 0, 0, tzinfo=utc), 5.0)]
+    df = spark.createDataFrame(rows, "date_id string, loaded_at timestamp, net_spend_amt double")
+    got = [tuple(r) for r in sales.late_load_report(df).collect()]
+    assert got == [(None, None, None, None, 1, 5.0), (1, 2011, "same day", 0, 1, 1.0),
+                   (1, 2011, "next day", 1, 1, 2.0), (1, 2011, "2-7 days", 2, 1, 3.0),
+                   (1, 2011, "over 120 days", 5, 1, 4.0)]

@@ -35,6 +35,7 @@ DATA_FOLDER_JOBS = {
     "monthly_sales_patterned": sales.monthly_sales_patterned,
     "monthly_sales_by_store": sales.monthly_sales_by_store,
     "monthly_sales_deduplicated": sales.monthly_sales_deduplicated,
+    "late_load_report": sales.late_load_report,
     "monthly_json_records": sales.monthly_json_records,
     "project_rename": rows.project_rename,
     "date_month": rows.date_month,

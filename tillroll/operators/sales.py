@@ -173,3 +173,38 @@ def monthly_sales_deduplicated(transactions: DataFrame, key: str = "transaction_
     """
     lines = month_year_row_parts(transactions, sale_date(date_col), amount_col, keep=(key,)).distinct()
     return order_by_month(finish_totals(merge_parts(lines)))
+
+
+# Lateness bands, in whole days from the sale day's start (UTC) to loading:
+# (label, first day of the band); each band runs to the next band's first day.
+LATENESS_BANDS = (("same day", None), ("next day", 1), ("2-7 days", 2), ("8-31 days", 8),
+                  ("32-120 days", 32), ("over 120 days", 121))
+
+
+def late_load_report(transactions: DataFrame, date_col: str = "date_id", loaded_col: str = "loaded_at",
+                     amount_col: str = "net_spend_amt") -> DataFrame:
+    """Rows and net spend per sale month by how long after the sale they were loaded.
+
+    Columns ``month, year, lateness, band, rows, net_spend_amt``; ``band`` orders
+    the lateness labels (0 = same day … 5 = over 120 days). Lateness counts whole
+    days from the start (UTC) of the sale day to the load time, so it does not
+    depend on the session time zone. Rows without a sale date form one NULL row.
+    One aggregation keyed by (month, year, band): a few hundred groups.
+    """
+    day = sale_date(date_col)
+    days_late = F.floor((F.unix_seconds(F.col(loaded_col)) - F.unix_date(day).cast("bigint") * 86400) / 86400)
+    band = F.when(day.isNull() | F.col(loaded_col).isNull(), F.lit(None))
+    for index in range(len(LATENESS_BANDS) - 1, 0, -1):
+        band = band.when(days_late >= LATENESS_BANDS[index][1], index)
+    band = band.otherwise(0)
+    labels = F.array(*[F.lit(label) for label, _ in LATENESS_BANDS])
+    return (transactions
+            .select(day.alias("_sale_date"), band.alias("band"), F.col(amount_col).alias("_amount"))
+            .groupBy(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"), "band")
+            .agg(F.count(F.lit(1)).alias("rows"), *money_sums("_amount"))
+            .select(F.col("month").cast("int").alias("month"), F.col("year").cast("int").alias("year"),
+                    F.when(F.col("band").isNotNull(), F.element_at(labels, F.col("band") + 1)).alias("lateness"),
+                    F.col("band").cast("int").alias("band"), "rows",
+                    rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt"))
+            .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(), "band"))
+

@@ -57,6 +57,24 @@ MONTHLY_SALES_DEDUPLICATED_SQL = MONTHLY_TOTALS.replace(
     "FROM transactions", "FROM (SELECT DISTINCT ON (transaction_id) * FROM transactions)"
 ) + " ORDER BY month NULLS FIRST, year NULLS FIRST"
 
+LATE_LOAD_REPORT_SQL = f"""
+WITH b AS (
+  SELECT sale_date, net_spend_amt,
+         CASE WHEN sale_date IS NULL OR loaded_at IS NULL THEN NULL
+              ELSE floor((epoch(loaded_at) - (sale_date - DATE '1970-01-01') * 86400) / 86400) END AS days_late
+  FROM (SELECT {SALE_DATE} AS sale_date, loaded_at, net_spend_amt FROM transactions)),
+c AS (
+  SELECT sale_date, net_spend_amt,
+         CASE WHEN days_late IS NULL THEN NULL WHEN days_late >= 121 THEN 5 WHEN days_late >= 32 THEN 4
+              WHEN days_late >= 8 THEN 3 WHEN days_late >= 2 THEN 2 WHEN days_late >= 1 THEN 1 ELSE 0 END AS band
+  FROM b)
+SELECT CAST(month(sale_date) AS INTEGER) AS month, CAST(year(sale_date) AS INTEGER) AS year,
+       ['same day', 'next day', '2-7 days', '8-31 days', '32-120 days', 'over 120 days'][band + 1] AS lateness,
+       CAST(band AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS rows,
+       CAST(round(sum(CAST(net_spend_amt AS DECIMAL(38, 8))), 2) AS DOUBLE) AS net_spend_amt
+FROM c GROUP BY 1, 2, band ORDER BY year NULLS FIRST, month NULLS FIRST, band
+"""
+
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net spend per calendar month and year, rounded to pence, ordered by month then year."""
@@ -120,3 +138,9 @@ def monthly_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales counting each re-sent till line once."""
     return ops.monthly_sales_deduplicated(read_table(spark, data_dir, "transactions"))
+
+
+def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and net spend per sale month by how long after the sale they were loaded."""
+    return ops.late_load_report(read_table(spark, data_dir, "transactions"))
+
