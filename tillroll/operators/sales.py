@@ -191,15 +191,17 @@ def late_load_report(transactions: DataFrame, date_col: str = "date_id", loaded_
     depend on the session time zone. Rows without a sale date form one NULL row.
     One aggregation keyed by (month, year, band): a few hundred groups.
     """
-    day = sale_date(date_col)
+    day = F.col("_sale_date")
     days_late = F.floor((F.unix_seconds(F.col(loaded_col)) - F.unix_date(day).cast("bigint") * 86400) / 86400)
     band = F.when(day.isNull() | F.col(loaded_col).isNull(), F.lit(None))
     for index in range(len(LATENESS_BANDS) - 1, 0, -1):
         band = band.when(days_late >= LATENESS_BANDS[index][1], index)
     band = band.otherwise(0)
     labels = F.array(*[F.lit(label) for label, _ in LATENESS_BANDS])
+    # The sale date is projected once, then both grouped on and compared with the load time.
     return (transactions
-            .select(day.alias("_sale_date"), band.alias("band"), F.col(amount_col).alias("_amount"))
+            .select(sale_date(date_col).alias("_sale_date"), loaded_col, F.col(amount_col).alias("_amount"))
+            .select("_sale_date", band.alias("band"), "_amount")
             .groupBy(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"), "band")
             .agg(F.count(F.lit(1)).alias("rows"), *money_sums("_amount"))
             .select(F.col("month").cast("int").alias("month"), F.col("year").cast("int").alias("year"),
