@@ -49,5 +49,4 @@ def sale_date_from_layout(date_text: Column | str, layout: str) -> Column:
 def month_label(month: Column | str) -> Column:
     """``jan`` … ``dec`` for a month number 1-12; NULL otherwise."""
     labels = F.array(*[F.lit(label) for label in MONTH_LABELS])
-    m = as_column(month)
-    return F.when(m.between(1, 12), F.element_at(labels, m.cast("int")))
+    return F.get(labels, as_column(month).cast("int") - 1)

@@ -34,11 +34,16 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
     exactness; :func:`finish_totals` turns it into report rows.
     """
     # The sale date is projected once, so month and year do not each re-parse it.
+    # Month and year are reported as aggregates of the hidden grouping keys (the
+    # same values): Catalyst pushes a filter on grouping keys below the
+    # aggregation and would re-parse every sale date for it, whereas a filter on
+    # these columns (say, dropping a year) runs on the few total rows.
     return (transactions
             .select(sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
-            .select(F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"), "_amount")
-            .groupBy("month", "year")
-            .agg(*money_sums("_amount")))
+            .select(F.month("_sale_date").alias("_month"), F.year("_sale_date").alias("_year"), "_amount")
+            .groupBy("_month", "_year")
+            .agg(F.max("_month").alias("month"), F.max("_year").alias("year"), *money_sums("_amount"))
+            .drop("_month", "_year"))
 
 
 def month_year_row_parts(transactions: DataFrame, sale_day: Column,
