@@ -125,3 +125,13 @@ def test_series_and_chart_agree_with_monthly_totals(spark, odd_dir):
     for year, amounts in series.items():
         assert [totals.get((year, m)) for m in range(1, 13)] == list(amounts)
     assert chart == {(y, m): totals.get((y, m)) for y in series if y != 2010 for m in range(1, 13)}
+
+
+def test_sale_date_is_parsed_once_per_row(spark, sf_dir):
+    from tillroll.plans import rows as row_jobs
+
+    jobs = [sales_jobs.monthly_sales, sales_jobs.exclude_year, sales_jobs.monthly_series,
+            sales_jobs.monthly_sales_chart, sales_jobs.monthly_sales_by_store, sales_jobs.monthly_sales_deduplicated,
+            sales_jobs.late_load_report, row_jobs.month_label, row_jobs.date_month, row_jobs.project_rename]
+    for job in jobs:
+        assert physical_plan(job(spark, sf_dir)).count("RLIKE(trim(date_id") == 1, job.__name__
