@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_bytes import distinct_segments, ragged_take, segments, text_slices
-from tillroll.llm.word_memo import WordMemo
 from tillroll.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-PIECES_PER_BUCKET = 200_000
+PIECES_PER_BUCKET = 20_000
+# How byte-level BPE tokenizers split a text into pre-tokens.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class _Encoder:
@@ -41,7 +42,7 @@ class _Encoder:
         with open(tokenizer_path, encoding="utf-8") as file:
             settings = json.load(file)
         before = settings.get("pre_tokenizer") or {}
-        # Byte-level pre-tokens take at most one leading space, so texts may be cut before single spaces.
+        # Byte-level pre-tokens take at most one leading space, so texts may be cut at single white space.
         self._splits = (before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space")
                         and not settings.get("normalizer") and not settings.get("post_processor")
                         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
@@ -50,33 +51,72 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(lambda words: [
-            coded.ids for coded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self._ranked = _ranked_encoding(settings) if self._splits else None
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, where each word's ids start among them, how many each word has)."""
+        # A line break between words is a token of its own, so one call encodes them all.
+        # Words whose own white space would run into it are encoded by themselves.
+        apart = [self._ranked is None or "\n" in word or word[-1:].isspace() or word[:2].isspace() for word in words]
+        rows = np.array(apart, dtype=bool)
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        alone = [coded.ids for coded in self._tokenizer.encode_batch_fast(
+            [word for word, own in zip(words, apart) if own], add_special_tokens=False)]
+        lengths[rows] = np.fromiter(map(len, alone), np.int64, len(alone))
+        ids = np.fromiter(chain.from_iterable(alone), np.int64)
+        starts[rows] = np.cumsum(lengths[rows]) - lengths[rows]
+        if len(alone) < len(words):
+            joined = self._ranked.encode_to_numpy(
+                "\n".join([*(word for word, own in zip(words, apart) if not own), ""]), allowed_special="all").astype(np.int64)
+            breaks = np.flatnonzero(joined == self._ranked.encode_single_token("\n"))
+            begins = np.concatenate([[0], breaks[:-1] + 1])
+            starts[~rows], lengths[~rows] = len(ids) + begins, breaks - begins
+            ids = np.concatenate([ids, joined])
+        return ids, starts, lengths
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all documents, each followed by ``end_id``; where each document's ids start)."""
-        cuts = _single_spaces(data) if self._splits else np.zeros(0, np.int64)
+        cuts = _word_cuts(data) if self._splits else np.zeros(0, np.int64)
         bounds, first = segments(data, cuts, offsets)
         word, distinct = distinct_segments(data, bounds)
-        coded = self._memo.results(distinct.to_pylist())
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        ids = np.fromiter(chain.from_iterable(coded), np.int64, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
+        ids, starts, lengths = self._encode_words(distinct.to_pylist())
         text_ids = ragged_take(ids, starts[word], lengths[word])
         ends = np.concatenate([[0], np.cumsum(lengths[word])])[first]
         return np.insert(text_ids, ends[1:], end_id), ends + np.arange(len(ends))
 
 
-def _single_spaces(data: np.ndarray) -> np.ndarray:
-    """Spaces with a character other than white space on both sides. Bytes that may belong
-    to white space outside ASCII count as white space."""
+def _ranked_encoding(settings: dict):
+    """The same encoding in tiktoken, which is several times faster on single words; None
+    where the tokenizer's merges don't follow the order of its ids, as tiktoken assumes."""
+    import tiktoken
+
+    model = settings["model"]
+    vocabulary = model["vocab"]
+    merges = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if merges != sorted(merges) or model.get("ignore_merges") or model.get("unk_token") or model.get("end_of_word_suffix"):
+        return None
+    # Byte-level vocabularies write each byte as one printable character: its own where it
+    # has one, else the next from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
+    special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in text): rank for text, rank in vocabulary.items() if text not in special}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Where single spaces start, and where single line breaks start and end. Single means
+    other characters than white space on both sides; bytes that may belong to white space
+    outside ASCII count as white space."""
     if len(data) < 4:
         return np.zeros(0, np.int64)
-    at = np.flatnonzero(data[2:-1] == 0x20) + 2
+    at = np.flatnonzero((data[2:-1] == 0x20) | (data[2:-1] == 0x0A)) + 2
     after, before, earlier = data[at + 1], data[at - 1], data[at - 2]
     clear = (after > 0x20) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
     clear &= (before > 0x20) & ~((before >= 0x80) & np.isin(earlier, (0xC2, 0x80, 0x81, 0x9A)))
-    return at[clear]
+    at = at[clear]
+    return np.concatenate([at, at[data[at] == 0x0A] + 1])
 
 
 @lru_cache(maxsize=2)
