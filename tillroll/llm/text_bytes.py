@@ -93,3 +93,39 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after[offsets] = False
     ends = np.flatnonzero(before & ~after)
     return starts, ends, np.searchsorted(starts, offsets)
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# A fixed random value per byte, so that short strings spread over all 64 bits.
+_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of a byte array, from one running sum.
+
+    Equal bytes give equal hashes wherever they stand, in any array.
+    """
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
+        size = len(data) + 1
+        if len(_powers[0]) < size:
+            _powers[:] = [np.cumprod(np.append(np.uint64(1), np.full(size, factor))) for factor in (_BASE, _INVERSE)]
+        self._sums = np.zeros(size, np.uint64)
+        np.cumsum(values[data] * _powers[0][:size - 1], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * _powers[1][starts])
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread the differences between hashes over all bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def per_document(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of ``flags`` between each document's first entry and the next document's."""
+    sums = np.concatenate([[0], np.cumsum(flags, dtype=np.float64 if flags.dtype.kind == "f" else np.int64)])
+    return sums[first[1:]] - sums[first[:-1]]
