@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
@@ -19,15 +20,13 @@ SIZES = [
 ]
 
 
-def python_size_text(num):
-    """The readable size as plain Python formats it, computed one value at a time."""
-    if num is None or num >= 1024 ** 5:
+def expected_size(size: int) -> str | None:
+    """The unit goes by the whole number of bytes; one decimal, exact halves to even."""
+    power = next((k for k in range(5) if size < 1024 ** (k + 1)), None)
+    if power is None:
         return None
-    value = float(num)
-    for unit in ("bytes", "KB", "MB", "GB", "TB"):
-        if value < 1024.0:
-            return "%3.1f %s" % (value, unit)
-        value /= 1024.0
+    number = (Decimal(size) / 1024 ** power).quantize(Decimal("0.1"), ROUND_HALF_EVEN)
+    return f"{number} {('bytes', 'KB', 'MB', 'GB', 'TB')[power]}"
 
 
 @pytest.mark.parametrize("size,text", SIZES)
@@ -36,13 +35,13 @@ def test_human_bytes_examples(spark, size, text):
     assert df.select(human_bytes("n")).first()[0] == text
 
 
-def test_human_bytes_matches_python_formatting(spark):
+def test_human_bytes_matches_exact_division(spark):
     rng = random.Random(7)
     sizes = [rng.randrange(0, 1024 ** (k + 1)) for k in range(5) for _ in range(400)]
     sizes += [1024 ** k * m // 20 for k in range(1, 5) for m in range(20, 20 * 1024, 37)]
     df = spark.createDataFrame([(s,) for s in sizes], "n bigint")
     got = {r[0]: r[1] for r in df.select("n", human_bytes("n")).collect()}
-    assert all(got[s] == python_size_text(s) for s in sizes)
+    assert all(got[s] == expected_size(s) for s in sizes)
 
 
 @pytest.mark.parametrize("path,parent,name", [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll.plans.reports import monthly_sales_report
 from tillroll.sources import csv as csv_source
 from tillroll.sources.inspect import inspect_csv, separator_from, sniff_lines
 
@@ -131,3 +132,33 @@ def test_header_detection(spark, tmp_path):
     assert has_header(spark, with_names, sep=";") and not has_header(spark, bare, sep=";")
     rows = inspect_csv(spark, bare, header=None).collect()
     assert [(r["name"], r["type"]) for r in rows] == [("_c0", "integer"), ("_c1", "date"), ("_c2", "double")]
+
+
+def test_codes_and_partial_dates_stay_text(spark, tmp_path):
+    path = tmp_path / "codes.csv"
+    path.write_text("code,month,clock,price,day,at\n7D,2011-05,08:26:00,1.5,2011-05-01,2011-05-01 08:26:00\n"
+                    "12F,2011-06,09:00:00,2,2011-05-02,2011-05-02\n")
+    df = csv_source.read_csv(spark, str(path))
+    assert [t for _, t in df.dtypes] == ["string", "string", "string", "double", "date", "timestamp"]
+    assert [tuple(r)[:3] for r in df.collect()] == [("7D", "2011-05", "08:26:00"), ("12F", "2011-06", "09:00:00")]
+
+
+def test_decimal_commas_do_not_hide_semicolons(spark, tmp_path):
+    for name, text in (("two", "id;amount\n1;2,5\n2;3,5\n"), ("three", "id;a;b\n1;2,5;3,5\n2;3,5;1,5\n")):
+        path = tmp_path / f"{name}.csv"
+        path.write_text(text)
+        rows = inspect_csv(spark, str(path)).collect()
+        assert {r["separator"] for r in rows} == {";"} and len(rows) == text.split("\n")[0].count(";") + 1
+
+
+def test_report_takes_sale_dates_from_their_text(spark, tmp_path):
+    path = tmp_path / "transactions.csv"
+    path.write_text("date_id,net_spend_amt\n08:26:00,1\n2011-05,2\n2011-1-5,4\n2011-01-31T23:30:00-05:00,8\n")
+    got = [tuple(r) for r in monthly_sales_report(spark, str(path), str(tmp_path / "out")).collect()]
+    assert got == [(None, None, 7.0), (1, 2011, 8.0)]
+
+
+def test_path_below_any_root(spark):
+    df = spark.createDataFrame([("s3a://bucket/a/b.csv",), ("hdfs://data/data/b.csv",)], "path string")
+    assert df.select(csv_source.path_below(df.path, "s3a://bucket")).first()[0] == "a/b.csv"
+    assert df.select(csv_source.path_below(df.path, "hdfs://data/data")).collect()[1][0] == "b.csv"

@@ -11,6 +11,7 @@ from tillroll.plans import refresh
 from tillroll.streaming import catalog as catalog_stream
 from tillroll.streaming import kpis as kpi_stream
 from tillroll.streaming import monthly as monthly_stream
+from tillroll.streaming.publish import snapshot_writer
 
 # Later arrivals include a late row for January and a new month.
 LATE_ROWS = [("2011-01-06", 1.0, "P9", "Ísland"), ("2012-01-02", 2.5, "p1", "UK "), (None, None, None, None)]
@@ -101,3 +102,22 @@ def test_file_catalog_lists_each_entry_once_after_restart(spark, tmp_path):
     catalog_stream.start_file_catalog(stream, published, str(tmp_path / "checkpoint")).awaitTermination()
     paths = [r["entry_path"] for r in catalog_stream.published_file_catalog(spark, published).collect()]
     assert sorted(paths) == ["/a/x.csv", "/a/y.csv"]
+
+
+def test_unfinished_version_leaves_the_one_before(spark, tmp_path, batches):
+    store = tmp_path / "store"
+    refresh.apply_batch(spark, str(store), batches[0], "b0")
+    refresh.apply_batch(spark, str(store), batches[1], "b1")
+    files = [list((store / f"version={n}").glob("*.parquet")) for n in (1, 2)]
+    assert [len(own) for own in files] == [1, 1]
+    before = spark_rows(refresh.stored_monthly_totals(spark, str(store)))
+    (store / "version=3").mkdir()
+    assert spark_rows(refresh.stored_monthly_totals(spark, str(store))) == before
+
+
+def test_replayed_batch_publishes_one_row(spark, tmp_path):
+    published = str(tmp_path / "published")
+    for users in (1, 2):
+        row = spark.createDataFrame([(1, 1, 1, 1, users)], kpi_stream.KPI_SCHEMA)
+        snapshot_writer(published, lambda batch: batch)(row, 0)
+    assert spark_rows(kpi_stream.published_kpis(spark, published)) == [(1, 1, 1, 1, 2)]

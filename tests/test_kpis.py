@@ -94,3 +94,8 @@ def test_store_kpis_include_quiet_and_unknown_stores(spark):
     stores = spark.createDataFrame([(1, "High Street"), (2, "Mall")], "store_id bigint, store_name string")
     rows = {r["store_id"]: tuple(r)[1:] for r in kpis.store_kpis(tx, stores).collect()}
     assert rows == {1: ("High Street", 3, 2, 3, 1), 2: ("Mall", 0, 0, 0, 0), 9: (None, 1, 1, 1, 1)}
+
+
+def test_estimate_counts_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("",)], "c string")
+    assert kpis.approx_distinct_count(df, "c", "n").first()[0] == 3

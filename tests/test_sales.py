@@ -150,9 +150,32 @@ def test_late_load_bands(spark):
             ("2011-01-05", dt.datetime(2011, 1, 6, 2, 0, tzinfo=utc), 2.0),
             ("2011-01-05 18:00:00", dt.datetime(2011, 1, 12, 0, 0, tzinfo=utc), 3.0),
             ("2011-01-05", dt.datetime(2011, 5, 6, 0, 0, tzinfo=utc), 4.0),
+            ("2012-01-05", dt.datetime(2012, 1, 4, 23, 0, tzinfo=utc), 6.0),
             ("N/A", dt.datetime(2011, 1, 6, 0, 0, tzinfo=utc), 5.0)]
     df = spark.createDataFrame(rows, "date_id string, loaded_at timestamp, net_spend_amt double")
     got = [tuple(r) for r in sales.late_load_report(df).collect()]
-    assert got == [(None, None, None, None, 1, 5.0), (1, 2011, "same day", 0, 1, 1.0),
-                   (1, 2011, "next day", 1, 1, 2.0), (1, 2011, "2-7 days", 2, 1, 3.0),
-                   (1, 2011, "over 120 days", 5, 1, 4.0)]
+    assert got == [(None, None, None, None, 1, 5.0), (1, 2011, "same day", 1, 1, 1.0),
+                   (1, 2011, "next day", 2, 1, 2.0), (1, 2011, "2-7 days", 3, 1, 3.0),
+                   (1, 2011, "over 120 days", 6, 1, 4.0),
+                   (1, 2012, "before the sale day", 0, 1, 6.0)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_amount_is_too_odd_to_count(spark, ansi):
+    rows = [("2011-01-05", 1e21), ("2011-01-05", 0.25), ("2011-02-05", float("inf")), ("2011-02-05", 1.0),
+            ("2011-03-05", float("nan")), ("2011-03-05", 1.0), ("2011-04-05", 0.125), ("2011-04-05", None)]
+    df = spark.createDataFrame(rows, "date_id string, net_spend_amt double")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r["month"]: r["net_spend_amt"] for r in sales.monthly_sales(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert (got[1], got[2], got[4]) == (1e21, float("inf"), 0.13) and got[3] != got[3]
+
+
+def test_date_edges(spark):
+    texts = ["2011-01-05", " 2011-01-05T10 ", "2011-01-05\n", "2011-01-05\t", "0000-01-01", "0001-01-01"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [r[0] and r[0].isoformat() for r in df.select(sale_date("d")).collect()]
+    assert got == ["2011-01-05", "2011-01-05", None, None, None, "0001-01-01"]

@@ -75,6 +75,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("job", choices=sorted([*DATA_FOLDER_JOBS, *CSV_JOBS, *STORE_JOBS, *FOLDER_JOBS]))
     parser.add_argument("--data-dir", help="folder with transactions.parquet, cards.parquet, …")
     parser.add_argument("--csv", nargs="+", help="CSV input(s); for kpi_report: transactions cards stores")
+    parser.add_argument("--single-line", action="store_true",
+                        help="no CSV field holds a line break: large files are then read by many tasks")
     parser.add_argument("--out", help="new folder for the full result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=50, help="rows shown without --out")
@@ -107,11 +109,11 @@ def run(argv: list[str]) -> None:
         if not args.csv or not args.out:
             raise SystemExit("--csv and --out are required for this job")
         if args.job == "monthly_sales_report":
-            result = reports.monthly_sales_report(spark, args.csv, args.out)
+            result = reports.monthly_sales_report(spark, args.csv, args.out, multi_line=not args.single_line)
         else:
             if len(args.csv) != 3:
                 raise SystemExit("kpi_report takes --csv TRANSACTIONS CARDS STORES")
-            result = reports.kpi_report(spark, *args.csv, args.out)
+            result = reports.kpi_report(spark, *args.csv, args.out, multi_line=not args.single_line)
         result.show(args.rows, truncate=False)
         return
     else:

@@ -18,7 +18,7 @@ MONTH_LABELS = ("jan", "feb", "mar", "apr", "may", "jun",
                 "jul", "aug", "sep", "oct", "nov", "dec")
 
 # A leading ISO calendar date, alone or followed by a space or 'T' and more text.
-_ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}(?:[ T]|$)"
+_ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}(?:[ T]|\z)"
 
 
 def sale_date(date_text: Column | str) -> Column:
@@ -32,7 +32,8 @@ def sale_date(date_text: Column | str) -> Column:
     text = F.trim(as_column(date_text).cast("string"))
     # The pattern fixes the shape; Spark's own string-to-date cast (much cheaper
     # than a datetime formatter) then rejects impossible days such as 2011-02-30.
-    return F.when(text.rlike(_ISO_DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))
+    # Year 0000 is no date outside Spark.
+    return F.when(text.rlike(_ISO_DATE_PREFIX) & ~text.startswith("0000"), F.substring(text, 1, 10).try_cast("date"))
 
 
 def sale_date_from_layout(date_text: Column | str, layout: str) -> Column:

@@ -5,13 +5,15 @@ billions of rows per group its error reaches whole pence. A decimal sum is
 exact but several times slower, because a sum wider than 18 digits cannot use
 Spark's 64-bit fast path.
 
-Each amount is therefore split into two parts:
+Each amount is therefore split into three parts:
 
 * ``whole pence``: amounts that are an exact number of pence (nearly all till
   lines) are summed as 64-bit integers: exact and as fast as a double sum;
-* ``fine pounds``: any other amount is summed as a ``DECIMAL(28,8)``.
+* ``fine pounds``: other amounts below 1e18 are summed as a ``DECIMAL(28,8)``;
+* ``far pounds``: amounts beyond, infinities and NaN are summed as doubles, so
+  they show in the total as they would in a plain sum.
 
-Both parts are ordinary ``sum`` aggregates, so they combine map-side, merge
+All parts are ordinary ``sum`` aggregates, so they combine map-side, merge
 across batches and can be stored and re-summed later. :func:`rounded_total`
 joins them and rounds to pence, halves away from zero.
 """
@@ -25,39 +27,42 @@ from tillroll.functions.columns import as_column
 
 WHOLE_PENCE = "whole_pence"
 FINE_POUNDS = "fine_pounds"
+FAR_POUNDS = "far_pounds"
+MONEY_PARTS = (WHOLE_PENCE, FINE_POUNDS, FAR_POUNDS)
 
 # Beyond this magnitude a double no longer holds every pence exactly.
 _PENCE_SAFE_LIMIT = 1e13
+_FINE_LIMIT = 1e18
 _FINE_TYPE = "decimal(28,8)"
 
 
-def money_parts(amount: Column | str) -> tuple[Column, Column]:
-    """Per-row (whole pence, fine pounds); exactly one is non-NULL for a non-NULL amount."""
+def money_parts(amount: Column | str) -> tuple[Column, Column, Column]:
+    """Per-row (whole pence, fine pounds, far pounds); exactly one is non-NULL for a non-NULL amount."""
     x = as_column(amount).cast("double")
     pence = F.rint(x * 100)
     in_pence = (F.abs(x) < _PENCE_SAFE_LIMIT) & ((pence / 100) == x)
     whole = F.when(in_pence, pence.cast("bigint"))
-    fine = F.when(~in_pence, x.cast(_FINE_TYPE))
-    return whole, fine
+    # NaN compares as greater than any number.
+    fine = F.when(~in_pence & (F.abs(x) < _FINE_LIMIT), x.cast(_FINE_TYPE))
+    far = F.when(F.abs(x) >= _FINE_LIMIT, x)
+    return whole, fine, far
 
 
 def money_sums(amount: Column | str) -> list[Column]:
-    """Aggregate expressions ``whole_pence`` and ``fine_pounds`` for a group's amounts."""
-    whole, fine = money_parts(amount)
-    return [F.sum(whole).alias(WHOLE_PENCE), F.sum(fine).alias(FINE_POUNDS)]
+    """Aggregate expressions for the three parts of a group's amounts."""
+    return [F.sum(part).alias(name) for part, name in zip(money_parts(amount), MONEY_PARTS)]
 
 
-def merged_money_sums(whole_col: str = WHOLE_PENCE, fine_col: str = FINE_POUNDS) -> list[Column]:
+def merged_money_sums() -> list[Column]:
     """Aggregates that merge previously stored part sums."""
-    return [F.sum(whole_col).alias(WHOLE_PENCE), F.sum(fine_col).alias(FINE_POUNDS)]
+    return [F.sum(name).alias(name) for name in MONEY_PARTS]
 
 
-def rounded_total(whole_sum: Column | str = WHOLE_PENCE,
-                  fine_sum: Column | str = FINE_POUNDS) -> Column:
+def rounded_total() -> Column:
     """The group total rounded to pence as a DOUBLE; NULL when the group had no amounts."""
-    whole = as_column(whole_sum)
-    fine = as_column(fine_sum)
+    whole, fine, far = map(F.col, MONEY_PARTS)
     total_pence = (F.coalesce(whole.cast("decimal(20,0)"), F.lit(0))
                    + F.coalesce(fine * F.lit(100).cast("decimal(3,0)"), F.lit(0)))
     rounded = F.round(total_pence, 0).cast("double") / 100
-    return F.when(whole.isNotNull() | fine.isNotNull(), rounded)
+    return (F.when(far.isNotNull(), far + rounded)
+            .when(whole.isNotNull() | fine.isNotNull(), rounded))

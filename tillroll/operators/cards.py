@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import FINE_POUNDS, WHOLE_PENCE, merged_money_sums, money_sums, rounded_total
+from tillroll.functions.money import merged_money_sums, money_sums, rounded_total
 
 GUEST = "guest"
 UNREGISTERED = "unregistered"
@@ -51,4 +51,4 @@ def card_activity(transactions: DataFrame, cards: DataFrame) -> DataFrame:
                  F.sum("_rows").alias("transaction_count"),
                  *merged_money_sums())
             .select("card_tier", "cards", "transaction_count",
-                    rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt")))
+                    rounded_total().alias("net_spend_amt")))

@@ -101,7 +101,9 @@ def _sketch_count(value, keep, lg_k: int):
     estimate = F.coalesce(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.when(keep, value), lg_k)), F.lit(0))
     null_seen = F.coalesce(F.max(F.when(keep & value.isNull(), 1)), F.lit(0))
-    return (estimate + null_seen).cast("bigint")
+    # The sketch passes over empty text.
+    empty_seen = F.coalesce(F.max(F.when(keep & (value.cast("string") == ""), 1)), F.lit(0))
+    return (estimate + null_seen + empty_seen).cast("bigint")
 
 
 def _tagged_union(transactions: DataFrame, stores: DataFrame, cards: DataFrame,

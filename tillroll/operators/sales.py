@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MONTH_LABELS, sale_date, sale_date_from_layout
 from tillroll.functions.money import (
-    FINE_POUNDS,
-    WHOLE_PENCE,
+    MONEY_PARTS,
     merged_money_sums,
     money_parts,
     money_sums,
@@ -29,7 +28,7 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
                      amount_col: str = "net_spend_amt") -> DataFrame:
     """Unrounded part sums of net spend per (month, year) of ``sale_day``.
 
-    The result keeps ``whole_pence`` and ``fine_pounds`` so that it can be merged
+    The result keeps the parts of exact money sums so that it can be merged
     with other part sums (incremental refresh, streaming) without losing
     exactness; :func:`finish_totals` turns it into report rows.
     """
@@ -48,16 +47,15 @@ def month_year_parts(transactions: DataFrame, sale_day: Column,
 
 def month_year_row_parts(transactions: DataFrame, sale_day: Column,
                          amount_col: str = "net_spend_amt", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per-row ``month, year, whole_pence, fine_pounds`` (after the ``keep`` columns), not yet summed.
+    """Per-row ``month, year`` and the parts of the amount (after the ``keep`` columns), not yet summed.
 
     Union these with stored part sums and :func:`merge_parts` them to fold new
     rows into existing totals in a single aggregation.
     """
-    whole, fine = money_parts("_amount")
     return (transactions
             .select(*keep, sale_day.alias("_sale_date"), F.col(amount_col).alias("_amount"))
             .select(*keep, F.month("_sale_date").alias("month"), F.year("_sale_date").alias("year"),
-                    whole.alias(WHOLE_PENCE), fine.alias(FINE_POUNDS)))
+                    *[part.alias(name) for part, name in zip(money_parts("_amount"), MONEY_PARTS)]))
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def finish_totals(parts: DataFrame) -> DataFrame:
     return parts.select(
         F.col("month").cast("int").alias("month"),
         F.col("year").cast("int").alias("year"),
-        rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt"))
+        rounded_total().alias("net_spend_amt"))
 
 
 def monthly_totals(transactions: DataFrame, date_col: str = "date_id",
@@ -109,8 +107,8 @@ def monthly_sales(transactions: DataFrame, date_col: str = "date_id",
 def exclude_year(totals: DataFrame, year: int = DEFAULT_EXCLUDED_YEAR) -> DataFrame:
     """Drop one calendar year; the group without a date (NULL year) is kept.
 
-    The filter is on a grouping key, so Catalyst evaluates it before the
-    aggregation's shuffle.
+    The filter runs on the few total rows: ``month_year_parts`` keeps it from being
+    pushed below the aggregation, where every sale date would be parsed again.
     """
     return totals.where(~F.col("year").eqNullSafe(F.lit(year)))
 
@@ -164,7 +162,7 @@ def monthly_sales_by_store(transactions: DataFrame, stores: DataFrame, date_col:
     return joined.select("store_id", "store_name",
                          F.col("month").cast("int").alias("month"),
                          F.col("year").cast("int").alias("year"),
-                         rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt"))
+                         rounded_total().alias("net_spend_amt"))
 
 
 def monthly_sales_deduplicated(transactions: DataFrame, key: str = "transaction_id",
@@ -182,7 +180,7 @@ def monthly_sales_deduplicated(transactions: DataFrame, key: str = "transaction_
 
 # Lateness bands, in whole days from the sale day's start (UTC) to loading:
 # (label, first day of the band); each band runs to the next band's first day.
-LATENESS_BANDS = (("same day", None), ("next day", 1), ("2-7 days", 2), ("8-31 days", 8),
+LATENESS_BANDS = (("before the sale day", None), ("same day", 0), ("next day", 1), ("2-7 days", 2), ("8-31 days", 8),
                   ("32-120 days", 32), ("over 120 days", 121))
 
 
@@ -191,7 +189,7 @@ def late_load_report(transactions: DataFrame, date_col: str = "date_id", loaded_
     """Rows and net spend per sale month by how long after the sale they were loaded.
 
     Columns ``month, year, lateness, band, rows, net_spend_amt``; ``band`` orders
-    the lateness labels (0 = same day … 5 = over 120 days). Lateness counts whole
+    the lateness labels (0 = before the sale day … 6 = over 120 days). Lateness counts whole
     days from the start (UTC) of the sale day to the load time, so it does not
     depend on the session time zone. Rows without a sale date form one NULL row.
     One aggregation keyed by (month, year, band): a few hundred groups.
@@ -212,6 +210,6 @@ def late_load_report(transactions: DataFrame, date_col: str = "date_id", loaded_
             .select(F.col("month").cast("int").alias("month"), F.col("year").cast("int").alias("year"),
                     F.when(F.col("band").isNotNull(), F.element_at(labels, F.col("band") + 1)).alias("lateness"),
                     F.col("band").cast("int").alias("band"), "rows",
-                    rounded_total(WHOLE_PENCE, FINE_POUNDS).alias("net_spend_amt"))
+                    rounded_total().alias("net_spend_amt"))
             .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(), "band"))
 

@@ -8,8 +8,8 @@ the result equals the totals over all rows whatever the batch cut points.
 
 Layout: every refresh appends a complete new version under
 ``version=<n>/`` holding the totals and the ledger of applied batch ids. A
-version is written in one Spark job, so readers see either all of it or none;
-older versions stay as they are. Re-applying a batch id already in the ledger
+version is one file, which appears when it is complete, so an interrupted refresh
+leaves the version before it in force; older versions stay as they are. Re-applying a batch id already in the ledger
 changes nothing. One writer at a time per store.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from tillroll.functions.dates import sale_date
-from tillroll.functions.money import FINE_POUNDS, WHOLE_PENCE
+from tillroll.functions.money import FAR_POUNDS, FINE_POUNDS, MONEY_PARTS, WHOLE_PENCE
 from tillroll.operators.sales import finish_totals, merge_parts, month_year_row_parts, order_by_month
 from tillroll.streaming.publish import newest_partition
 
@@ -41,6 +42,7 @@ STORE_SCHEMA = StructType([
     StructField("year", IntegerType(), True),
     StructField(WHOLE_PENCE, LongType(), True),
     StructField(FINE_POUNDS, DecimalType(38, 8), True),
+    StructField(FAR_POUNDS, DoubleType(), True),
     StructField("batch_id", StringType(), True),
 ])
 
@@ -49,7 +51,9 @@ def _read_store(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]
     full = StructType([*STORE_SCHEMA.fields, StructField(VERSION_COLUMN, LongType(), True)])
     try:
         versions = spark.read.schema(full).parquet(store)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, 0
     newest = newest_partition(versions, VERSION_COLUMN)
     if newest is None:
@@ -80,16 +84,17 @@ def apply_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str
     # batch is combined map-side, so the shuffle carries a few rows per month.
     new_rows = month_year_row_parts(batch, sale_date(date_col), amount_col)
     if state is not None:
-        old_parts = state.where(F.col("kind") == _TOTAL).select("month", "year", WHOLE_PENCE, FINE_POUNDS)
+        old_parts = state.where(F.col("kind") == _TOTAL).select("month", "year", *MONEY_PARTS)
         new_rows = old_parts.unionByName(new_rows)
     new_parts = merge_parts(new_rows)
-    totals = new_parts.select(F.lit(_TOTAL).alias("kind"), "month", "year", WHOLE_PENCE, FINE_POUNDS,
+    totals = new_parts.select(F.lit(_TOTAL).alias("kind"), "month", "year", *MONEY_PARTS,
                               F.lit(None).cast("string").alias("batch_id"))
-    ledger = spark.createDataFrame([(_BATCH, None, None, None, None, batch_id)], STORE_SCHEMA)
+    ledger = spark.createDataFrame([(_BATCH, None, None, None, None, None, batch_id)], STORE_SCHEMA)
     if state is not None:
         ledger = state.where(F.col("kind") == _BATCH).unionByName(ledger)
     version_rows = totals.unionByName(ledger)
-    (version_rows.withColumn(VERSION_COLUMN, F.lit(version + 1).cast("bigint"))
+    # A few hundred rows and the ledger: one file, so that a version is never seen in part.
+    (version_rows.repartition(1).withColumn(VERSION_COLUMN, F.lit(version + 1).cast("bigint"))
      .write.mode("append").partitionBy(VERSION_COLUMN).parquet(store))
     return True
 
@@ -99,5 +104,5 @@ def stored_monthly_totals(spark: SparkSession, store: str) -> DataFrame:
     state, _ = _read_store(spark, store)
     if state is None:
         return spark.createDataFrame([], "month int, year int, net_spend_amt double")
-    parts = state.where(F.col("kind") == _TOTAL).select("month", "year", WHOLE_PENCE, FINE_POUNDS)
+    parts = state.where(F.col("kind") == _TOTAL).select("month", "year", *MONEY_PARTS)
     return order_by_month(finish_totals(parts))

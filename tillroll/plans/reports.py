@@ -23,7 +23,8 @@ KPI_SCHEMA = ", ".join(f"{name} BIGINT" for name in kpis.KPI_COLUMNS)
 def monthly_sales_report(spark: SparkSession, transactions_csv: str | list[str], out: str,
                          **csv_options) -> DataFrame:
     """Publish net spend per calendar month, ordered by month then year, as JSON lines in ``out``."""
-    transactions = read_csv(spark, transactions_csv, **csv_options)
+    # The sale date rule needs the date's own text.
+    transactions = read_csv(spark, transactions_csv, text_columns=("date_id",), **csv_options)
     write_json_lines(sales.monthly_sales(transactions), out)
     published = read_json_lines(spark, out, MONTHLY_SCHEMA)
     return published.orderBy(F.col("month").asc_nulls_first(), F.col("year").asc_nulls_first())

@@ -65,11 +65,12 @@ WITH b AS (
   FROM (SELECT {SALE_DATE} AS sale_date, loaded_at, net_spend_amt FROM transactions)),
 c AS (
   SELECT sale_date, net_spend_amt,
-         CASE WHEN days_late IS NULL THEN NULL WHEN days_late >= 121 THEN 5 WHEN days_late >= 32 THEN 4
-              WHEN days_late >= 8 THEN 3 WHEN days_late >= 2 THEN 2 WHEN days_late >= 1 THEN 1 ELSE 0 END AS band
+         CASE WHEN days_late IS NULL THEN NULL WHEN days_late >= 121 THEN 6 WHEN days_late >= 32 THEN 5
+              WHEN days_late >= 8 THEN 4 WHEN days_late >= 2 THEN 3 WHEN days_late >= 1 THEN 2
+              WHEN days_late >= 0 THEN 1 ELSE 0 END AS band
   FROM b)
 SELECT CAST(month(sale_date) AS INTEGER) AS month, CAST(year(sale_date) AS INTEGER) AS year,
-       ['same day', 'next day', '2-7 days', '8-31 days', '32-120 days', 'over 120 days'][band + 1] AS lateness,
+       ['before the sale day', 'same day', 'next day', '2-7 days', '8-31 days', '32-120 days', 'over 120 days'][band + 1] AS lateness,
        CAST(band AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS rows,
        CAST(round(sum(CAST(net_spend_amt AS DECIMAL(38, 8))), 2) AS DOUBLE) AS net_spend_amt
 FROM c GROUP BY 1, 2, band ORDER BY year NULLS FIRST, month NULLS FIRST, band

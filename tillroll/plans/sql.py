@@ -7,7 +7,7 @@ returns; the tests run them in DuckDB and compare.
 # The sale date rule: a real yyyy-mm-dd date at the start of the space-trimmed text,
 # alone or followed by a space or 'T'.
 SALE_DATE = (
-    "CASE WHEN regexp_matches(trim(date_id), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') "
+    "CASE WHEN regexp_matches(trim(date_id), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\\z)') AND trim(date_id) NOT LIKE '0000%' "
     "THEN TRY_CAST(substr(trim(date_id), 1, 10) AS DATE) END"
 )
 

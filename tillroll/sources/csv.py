@@ -19,7 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -51,11 +51,14 @@ _PARALLEL_INFERENCES = 8
 
 def read_csv(spark: SparkSession, path: str | list[str], *, header: bool = True,
              infer_schema: bool = True, multi_line: bool = True,
-             schema: StructType | str | None = None, **options) -> DataFrame:
+             schema: StructType | str | None = None, text_columns: tuple[str, ...] = (), **options) -> DataFrame:
     """Read CSV files into a DataFrame.
 
     ``header``: the first line names the columns (else ``_c0``, ``_c1``, …).
-    ``infer_schema``: type columns from all records (else every column is text).
+    ``infer_schema``: type columns from all records (else every column is text). Codes
+    such as ``7D``, months and times of day stay text, though Spark would read numbers
+    and dates in them.
+    ``text_columns``: columns that stay text whatever they hold.
     ``multi_line``: a quoted field may contain line breaks.
     ``schema``: a caller-given schema, applied by position; no inference pass,
     and a field that does not parse as its type becomes NULL with its row kept.
@@ -67,7 +70,34 @@ def read_csv(spark: SparkSession, path: str | list[str], *, header: bool = True,
     reader = spark.read.options(**{k: _option_text(v) for k, v in opts.items()})
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
-    return reader.csv(path)
+    found = reader.csv(path)
+    if schema is not None or not infer_schema:
+        return found
+    texts = spark.read.options(**{k: _option_text(v) for k, v in {**opts, "inferSchema": False}.items()})
+    kept = {*text_columns, *_misread_columns(found.schema, texts.csv(path))}
+    if not kept & {*found.columns}:
+        return found
+    fields = [StructField(f.name, StringType() if f.name in kept else f.dataType, True) for f in found.schema.fields]
+    return texts.schema(StructType(fields)).csv(path)
+
+
+# What the text of a typed column must look like, by the type that was inferred.
+_TYPE_FORMS = {
+    "double": r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z",
+    "date": r"^\s*\d{4}-\d{2}-\d{2}\s*\z",
+    "timestamp": r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}\S*(\s?\S+)?)?\s*\z",
+}
+
+
+def _misread_columns(schema: StructType, texts: DataFrame) -> list[str]:
+    """Columns typed as a number or date although some of their text is neither (one pass)."""
+    checked = [(k, f.name, _TYPE_FORMS[f.dataType.typeName()]) for k, f in enumerate(schema.fields)
+               if f.dataType.typeName() in _TYPE_FORMS]
+    if not checked:
+        return []
+    renamed = texts.toDF(*[f"c{k}" for k in range(len(texts.columns))])
+    bad = renamed.agg(*[F.max(~F.col(f"c{k}").rlike(form)).alias(f"c{k}") for k, _, form in checked]).first()
+    return [name for k, name, _ in checked if bad[f"c{k}"]]
 
 
 def _option_text(value) -> str:
@@ -128,6 +158,12 @@ def csv_schema_report(spark: SparkSession, paths: list[str], **options) -> DataF
         StructField("column_count", IntegerType(), False)]))
 
 
+def path_below(file: Column, root: str) -> Column:
+    """The part of a file's URI below the folder ``root``, whatever scheme and host either names."""
+    folder = urlparse(root).path.rstrip("/") + "/"
+    return F.substr(F.regexp_replace(file, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit(len(folder) + 1))
+
+
 def list_datasets(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     """The datasets under ``root``: ``(subfolder name, subfolder path)`` for each
     subfolder holding at least one data file, sorted by name.
@@ -137,10 +173,9 @@ def list_datasets(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     not data and are skipped, as Spark's readers skip them.
     """
     root = root.rstrip("/")
-    marker = urlparse(root).path.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path"))
-    relative = F.substr(F.col("path"), F.instr(F.col("path"), marker) + len(marker))
+    relative = path_below(F.col("path"), root)
     names = (files.select(F.substring_index(relative, "/", 1).alias("dataset"),
                           F.instr(relative, "/").alias("depth_mark"))
              .where(F.col("depth_mark") > 0)

@@ -15,19 +15,18 @@ path below it, so ``file_catalog(listing, root)`` and friends match on it.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.csv import path_below
+
 
 def listing_from_folder(spark: SparkSession, root: str) -> DataFrame:
     """``entry_path, entry_kind, size_bytes, modified_at`` for the files and folders under ``root``."""
     root = root.rstrip("/")
-    marker = urlparse(root).path.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length", "modificationTime"))
-    relative = F.substr(F.col("path"), F.instr(F.col("path"), marker) + len(marker))
+    relative = path_below(F.col("path"), root)
     below = files.select(relative.alias("relative"), "length", "modificationTime")
     file_rows = below.select(F.concat(F.lit(root + "/"), "relative").alias("entry_path"),
                              F.lit("file").alias("entry_kind"),

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll.sources.csv import SCHEMA_ROW, infer_csv_schema, read_csv, schema_rows
 
 # Separators tried, in order of preference when equally consistent.
-CANDIDATE_SEPARATORS = (",", ";", "\t", "|")
+CANDIDATE_SEPARATORS = (";", ",", "\t", "|")
 
 # Day-first and month-first date layouts tried on text columns.
 CANDIDATE_LAYOUTS = ("d/M/yyyy", "d/M/yyyy H:mm", "d/M/yyyy H:mm:ss", "M/d/yyyy", "M/d/yyyy H:mm",
@@ -41,13 +41,18 @@ def sniff_lines(spark: SparkSession, path: str) -> dict:
     common number of times it occurs on a line (0 when it rarely occurs).
     """
     line = F.col("value")
-    per_sep = [F.mode(F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))).alias(f"s{i}")
+    # Quoted text may hold any separator.
+    bare = F.regexp_replace(line, '"[^"]*"', "")
+    per_sep = [F.mode(F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit("")))).alias(f"s{i}")
                for i, sep in enumerate(CANDIDATE_SEPARATORS)]
     found = spark.read.text(path).agg(
         F.count_if(F.instr(line, "\x00") > 0).alias("nul"),
         F.count_if(~F.is_valid_utf8(line)).alias("invalid"),
         *per_sep).first()
-    modes = {sep: found[f"s{i}"] or 0 for i, sep in enumerate(CANDIDATE_SEPARATORS)}
+    # A separator also stands between the names on the first line; a decimal comma does not.
+    first = spark.read.text(path).first()
+    modes = {sep: (found[f"s{i}"] or 0) if first and sep in first["value"] else 0
+             for i, sep in enumerate(CANDIDATE_SEPARATORS)}
     return {"nul": found["nul"], "invalid": found["invalid"], "modes": modes}
 
 

@@ -3,14 +3,15 @@
 Stateful streaming queries here run in ``complete`` mode: after each batch the
 whole (small) result is handed to ``foreachBatch``, which appends it as a
 snapshot tagged with the batch id under ``batch_id=<n>/``. Appending never
-removes earlier output, and a batch replayed after a failure writes the same
-snapshot again, which :func:`latest_snapshot` reads once. Readers pick the
-newest batch id, so they never see a half-updated result.
+removes earlier output. Each snapshot is one file, complete when it appears, and
+carries the time of its writing: a batch replayed after a failure is written
+again, and :func:`latest_snapshot` reads only the last writing of the newest batch.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -20,12 +21,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+WRITTEN_COLUMN = "written_ns"
 
 
 def snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending ``finish(batch)`` as the snapshot of that batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        (finish(batch).repartition(1).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+         .withColumn(WRITTEN_COLUMN, F.lit(time.time_ns()))
          .write.mode("append").partitionBy(BATCH_COLUMN).parquet(path))
     return publish
 
@@ -40,15 +43,19 @@ def newest_partition(df: DataFrame, column: str) -> int | None:
 
 def latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The newest published snapshot (empty before the first batch)."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)])
+    full = StructType([*schema.fields, StructField(WRITTEN_COLUMN, LongType(), True), StructField(BATCH_COLUMN, LongType(), True)])
     try:
         published = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     newest = newest_partition(published, BATCH_COLUMN)
     if newest is None:
         return spark.createDataFrame([], schema)
-    return published.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN).distinct()
+    snapshot = published.where(F.col(BATCH_COLUMN) == newest)
+    last = snapshot.agg(F.max(WRITTEN_COLUMN)).first()[0]
+    return snapshot.where(F.col(WRITTEN_COLUMN) == last).drop(BATCH_COLUMN, WRITTEN_COLUMN)
 
 
 def start_with_trigger(writer: DataStreamWriter, available_now: bool,
