@@ -31,7 +31,7 @@ from tillroll.sources.tables import read_table
 
 DEPTH = 200
 _REACH = 128  # a power of two; strings this many bytes apart at most share a first digit
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 HOT_GROUPS = 20_000
 _PLACE_BITS = np.uint64(28)
 
