@@ -61,7 +61,9 @@ def _pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after its last byte is no place to cut."""
     cut = data == 0x20
     cut[1:] &= (data[:-1] != 0x20) & (data[:-1] != 0x81)
+    # A space that opens or closes a text has no word to belong to.
     cut[offsets[:-1][offsets[:-1] < len(data)]] = False
+    cut[offsets[1:][offsets[1:] > 0] - 1] = False
     places = np.flatnonzero(cut)
     removed = np.concatenate([[0], np.cumsum(cut)])
     kept_offsets = offsets - removed[offsets]
