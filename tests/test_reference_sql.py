@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import data_root, duck_views
-from tillroll.plans import catalog, kpis, rows, sales
+from tillroll.plans import catalog, kpis, rows, sales, shoppers, tables
 
 CASES = [
     ("monthly_sales", sales.monthly_sales, sales.MONTHLY_SALES_SQL, True),
@@ -41,6 +41,12 @@ CASES = [
     ("country_variants", kpis.country_variants, kpis.COUNTRY_VARIANTS_SQL, False),
     ("card_activity", kpis.card_activity, kpis.CARD_ACTIVITY_SQL, False),
     ("store_kpis", kpis.store_kpis, kpis.STORE_KPIS_SQL, False),
+    ("kpi_monthly_change", kpis.kpi_monthly_change, kpis.KPI_MONTHLY_CHANGE_SQL, False),
+    ("card_segments", shoppers.card_segments, shoppers.CARD_SEGMENTS_SQL, False),
+    ("card_retention", shoppers.card_retention, shoppers.CARD_RETENTION_SQL, False),
+    ("products_bought_together", shoppers.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("transactions_load", tables.transactions_load, tables.TRANSACTIONS_LOAD_SQL, False),
+    ("category_association", tables.category_association, tables.CATEGORY_ASSOCIATION_SQL, False),
     ("human_bytes", catalog.human_bytes, catalog.HUMAN_BYTES_SQL, False),
     ("path_basename", catalog.path_basename, catalog.PATH_BASENAME_SQL, False),
     ("file_catalog", catalog.file_catalog, catalog.FILE_CATALOG_SQL, False),

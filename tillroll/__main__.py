@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import catalog, kpis, refresh, reports, rows, sales
+from tillroll.plans import catalog, kpis, refresh, reports, rows, sales, shoppers, tables
 from tillroll.session import build_session
 from tillroll.operators.catalog import folder_browser
 from tillroll.sources.csv import describe_csv
@@ -56,6 +56,13 @@ DATA_FOLDER_JOBS = {
     "country_variants": kpis.country_variants,
     "card_activity": kpis.card_activity,
     "store_kpis": kpis.store_kpis,
+    "kpi_monthly_change": kpis.kpi_monthly_change,
+    "card_segments": shoppers.card_segments,
+    "card_retention": shoppers.card_retention,
+    "products_bought_together": shoppers.products_bought_together,
+    "column_profile": tables.column_profile,
+    "category_association": tables.category_association,
+    "store_sales_forecast": tables.store_sales_forecast,
     "human_bytes": catalog.human_bytes,
     "path_basename": catalog.path_basename,
     "file_catalog": catalog.file_catalog,

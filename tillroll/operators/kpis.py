@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import sale_date
+
 KPI_COLUMNS = ("transaction_count", "store_count", "product_count", "country_count", "user_count")
 
 # Register size of the distinct-count sketches: 2**14 registers give a relative
@@ -87,6 +89,33 @@ def store_kpis(transactions: DataFrame, stores: DataFrame) -> DataFrame:
                          *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+def kpi_monthly_change(transactions: DataFrame) -> DataFrame:
+    """Headline counts per calendar month and their change on the month before, in percent.
+
+    Columns ``year, month``, five counts (``transaction_count`` to ``user_count``) and a
+    ``_change`` for each, rounded to one decimal, halves away from zero. A change is NULL if
+    the month before has no sales or a count of 0. ``user_count`` counts distinct cards; sales
+    without a date don't count.
+    """
+    names = ("transaction", "store", "product", "country", "user")
+    months = (transactions.select(sale_date("date_id").alias("day"), "store_id", "card_id", "Product_Code", "Country")
+              .where("day IS NOT NULL")
+              .select((F.year("day") * 12 + F.month("day") - 1).alias("number"), "store_id", "card_id", "Product_Code", "Country")
+              .groupBy("number").agg(
+                  F.count(F.lit(1)).alias("transaction_count"), F.count_distinct("store_id").alias("store_count"),
+                  _distinct_with_null("Product_Code").alias("product_count"), _distinct_with_null("Country").alias("country_count"),
+                  F.count_distinct("card_id").alias("user_count")))
+    # One row per month is left, so ordering them all is no burden.
+    before = Window.orderBy("number").rangeBetween(-1, -1)
+    counted = months.select("*", *[F.first(f"{name}_count").over(before).alias(f"{name}_before") for name in names])
+    # Whole numbers keep exact halves: tenths of a percent, half of the divisor added before dividing.
+    changes = [F.expr(f"""CASE WHEN {name}_before > 0 THEN sign({name}_count - {name}_before) *
+        ((2000 * abs({name}_count - {name}_before) + {name}_before) div (2 * {name}_before)) / 10 END""").alias(f"{name}_change")
+               for name in names]
+    return counted.select(F.floor(F.col("number") / 12).cast("int").alias("year"), (F.col("number") % 12 + 1).cast("int").alias("month"),
+                          *[f"{name}_count" for name in names], *changes)
+
+
 def approx_distinct_count(df: DataFrame, column: str, name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: an estimate of the distinct values of ``column``, NULL counting as one.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cards as card_ops
 from tillroll.operators import kpis as ops
+from tillroll.plans.sql import SALE_DATE
 from tillroll.sources.json import json_records
 from tillroll.sources.tables import read_table
 
@@ -80,6 +81,21 @@ SELECT coalesce(p.store_id, r.store_id) AS store_id, r.store_name,
 FROM per_store p FULL OUTER JOIN register r ON p.store_id = r.store_id
 """
 
+_CHANGES = ", ".join(
+    f"CASE WHEN p.{c}_count > 0 THEN CAST(round(CAST(100 * (m.{c}_count - p.{c}_count) AS DECIMAL(18, 0)) / p.{c}_count, 1) AS DOUBLE) END "
+    f"AS {c}_change" for c in ("transaction", "store", "product", "country", "user"))
+KPI_MONTHLY_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('month', d) AS first_day, count(*) AS transaction_count, count(DISTINCT store_id) AS store_count,
+         count(DISTINCT Product_Code) + max(CASE WHEN Product_Code IS NULL THEN 1 ELSE 0 END) AS product_count,
+         count(DISTINCT Country) + max(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS country_count,
+         count(DISTINCT card_id) AS user_count
+  FROM (SELECT *, {SALE_DATE} AS d FROM transactions) WHERE d IS NOT NULL GROUP BY 1)
+SELECT CAST(year(m.first_day) AS INTEGER) AS year, CAST(month(m.first_day) AS INTEGER) AS month,
+       m.transaction_count, m.store_count, m.product_count, m.country_count, m.user_count, {_CHANGES}
+FROM m LEFT JOIN m p ON p.first_day + INTERVAL 1 MONTH = m.first_day
+"""
+
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "transactions"),
@@ -158,3 +174,7 @@ def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts per store, stores without sales included."""
     return ops.store_kpis(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "stores"))
 
+
+def kpi_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline counts per calendar month with the percentage change on the month before."""
+    return ops.kpi_monthly_change(read_table(spark, data_dir, "transactions"))
