@@ -72,11 +72,13 @@ class _ChunkCodec:
         data = np.frombuffer(data, np.uint8)[:offsets[-1]] if len(binary) else np.zeros(0, np.uint8)
         starts, ends, first_word = words(data, offsets)
         # Words and the gaps between them alternate; only the words are looked up.
-        bounds = np.unique(np.concatenate([starts, ends, [0, len(data)]]))
+        bounds, _ = segments(data, np.concatenate([starts, ends]), offsets)
         piece, distinct = distinct_segments(data, bounds)
         word = piece[np.searchsorted(bounds, starts)]
-        used, word = np.unique(word, return_inverse=True)
-        coded = self._memo.results(distinct.take(pa.array(used)).to_pylist())
+        used = np.zeros(len(distinct), dtype=bool)
+        used[word] = True
+        word = (np.cumsum(used) - 1)[word]
+        coded = self._memo.results(distinct.filter(pa.array(used)).to_pylist())
         counts = np.array([n for n, _, _ in coded], np.int64)
         sums = np.concatenate([[0], np.cumsum(counts[word])])
         ids, decoded = (pa.array([own[k] for own in coded], pa.large_string()) for k in (1, 2))
