@@ -42,7 +42,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.
     sets = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= length:
-            sets.append(np.unique(whole[a:b - length + 1]))
+            found = np.sort(whole[a:b - length + 1])
+            sets.append(found[np.append(True, found[1:] != found[:-1])])
         else:
             short = np.full(1, b - a, np.uint64)
             for word in each[a:b]:
