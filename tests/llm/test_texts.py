@@ -51,6 +51,8 @@ def test_classifier_on_held_out_rows(spark):
     right = judged.where("kept = (quality = 1)").count() / judged.count()
     assert right > 0.98 and shares[1] > 0.9 > 0.1 > shares[0]
     assert quality.train(docs, labels.where("quality = 1")) is None
+    again = quality.train(docs.union(docs), labels.where("doc_id % 2 = 1"))
+    assert np.array_equal(again.weights, model.weights)
 
 
 def test_neighbours_meet_recall_and_leave_out_unusable_vectors(spark, monkeypatch):

@@ -95,15 +95,14 @@ class _Texts:
         return per_document(np.cumsum(covered[:-1]) > 0, self._first)
 
     def features(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Words, neighbouring word pairs and character n-grams as (feature numbers, first of each document)."""
-        pairs = mixed(self._word_hashes[:-1] + np.uint64(1)) + self._word_hashes[1:]
-        grams = np.arange(max(0, len(self._data) - CHARACTERS + 1))
-        spans = self._hashes.of(grams, grams + CHARACTERS)
-        found = []
-        for hashes, first, kind in ((self._word_hashes, self._first, 1), (pairs, np.minimum(self._first, len(pairs)), 2),
-                                    (spans, np.minimum(self._offsets, len(spans)), 3)):
-            found.append(((mixed(hashes + np.uint64(kind)) >> np.uint64(48)).astype(np.int64) % FEATURES, first))
-        return found
+        """Words, neighbouring word pairs and character n-grams as (feature numbers, first of each
+        document). None reaches into the next document, so a verdict never depends on others."""
+        pair, first_pair = _runs_inside(self._first, 2)
+        gram, first_gram = _runs_inside(self._offsets, CHARACTERS)
+        pairs = mixed(self._word_hashes[pair] + np.uint64(1)) + self._word_hashes[pair + 1]
+        grams = self._hashes.of(gram, gram + CHARACTERS)
+        return [((mixed(hashes + np.uint64(kind)) >> np.uint64(48)).astype(np.int64) % FEATURES, first)
+                for kind, hashes, first in ((1, self._word_hashes, self._first), (2, pairs, first_pair), (3, grams, first_gram))]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per document, the sum over the kinds of features of their mean weight."""
@@ -111,15 +110,24 @@ class _Texts:
                    for numbers, first in self.features())
 
 
+def _runs_inside(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``size`` neighbours of one document start, and the first such place of each document."""
+    starts = np.ones(first[-1], dtype=bool)
+    for back in range(1, size):
+        last = first[1:] - back
+        starts[last[last >= first[:-1]]] = False
+    return np.flatnonzero(starts), np.concatenate([[0], np.cumsum(np.maximum(0, np.diff(first) - size + 1))])
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit the classifier to at most ``sample_rows`` labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 poor); rows without a quality don't count.
-    The sample goes by a hash of doc_id, so it is the same in every run. None if the
-    labelled documents are not of both kinds.
+    The sample goes by a hash of doc_id, so it is the same in every run; of several labels for
+    one document the lowest counts. None if the labelled documents are not of both kinds.
     """
-    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
@@ -134,9 +142,10 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("quality"), pa.array(numbers, pa.binary()),
                                               pa.array(values, pa.binary())], names=["doc_id", "quality", "numbers", "values"])
 
-    # The sample's size is a parameter, so the broadcast and the rows fetched are bounded.
+    # The sample's size is a parameter, so the broadcast and the rows fetched are bounded; of
+    # texts that share a doc_id, one counts.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+              .groupBy("doc_id", F.col("quality").cast("int").alias("quality")).agg(F.min("text").alias("text"))
               .mapInArrow(vectors, "doc_id bigint, quality int, numbers binary, values binary").collect())
     sample.sort(key=lambda row: row["doc_id"])
     good = np.array([row["quality"] for row in sample], np.float64)
