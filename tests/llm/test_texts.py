@@ -86,6 +86,7 @@ def test_neighbours_meet_recall_and_leave_out_unusable_vectors(spark, monkeypatc
     ("<table><tr><th>Name<th>N<tr><td>apple<td>1</table>", "Name   N\napple  1"),
     ("<head><title>t</title></head><script>'</p>'</script><div hidden>no</div>yes<!-- no -->", "yes"),
     ("<div style='display:none'>a<div>b</div></div>c", "c"), ("<pre>a\n   b</pre>", "a\n   b"), ("<b>" * 30_000 + "deep", "deep"), ("a < b <", "a < b <"),
+    ("<p class=\"a\"\">He said \"yes\" <b>now</b>", 'He said "yes" now'), ("<a title='x > y' href=b=\">c</a>", "c"),
 ])
 def test_page_text(page, text):
     assert page_text(page) == text
