@@ -113,3 +113,14 @@ def test_similar_documents(spark, monkeypatch, length, percent):
     kept = {row.doc_id for row in similarity_join.near_duplicates(docs, length, percent).collect()}
     assert kept == {component if words else doc_id for doc_id, words, component in _linked(rows, length, percent)} | {None}
     assert similarity_join.link_similar(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_kind_stays(spark):
+    text, other, third = (_made_up_words(seed, 40) for seed in (50, 51, 52))
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, third), (3, None), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, doc string")
+    for given in (docs, docs.distinct()):
+        kept = similarity_join.near_duplicates(given)
+        stays = [(1, text), (2, other), (None, third), (4, ""), *[(3, None)] * given.where("doc_id = 3").count()]
+        assert kept.columns == docs.columns
+        assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(stays, key=str)

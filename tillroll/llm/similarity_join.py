@@ -147,6 +147,14 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     lead to. Texts that are NULL or have no words link with nothing. Rows may repeat; rows with a
     NULL doc_id take part and belong to the component they link with, if any.
     """
+    placed = _placed_in_components(docs, shingle_words, percent)
+    least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def _placed_in_components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(doc_id, doc, n_shingles, component) for every row. ``doc`` is a key of its doc_id and
+    text; the component is NULL for texts without words."""
     bands, per_band = _bands(percent / 100)
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
 
@@ -172,10 +180,8 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     groups = components(keys.join(shared, "key").select(F.col("same").alias("a"), F.col("least").alias("b")))
 
     found = components(_tree_links(rows, filled, groups, shingle_words, percent))
-    placed = signed.select("doc_id", "n_shingles", "same").join(found.withColumnRenamed("node", "same"), "same", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "same")).alias("component"))
-    least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return signed.drop("bands").join(found.withColumnRenamed("node", "same"), "same", "left").select(
+        "doc_id", "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "same")).alias("component"))
 
 
 def _tree_links(rows: DataFrame, filled: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -217,11 +223,23 @@ def _tree_links(rows: DataFrame, filled: DataFrame, groups: DataFrame, shingle_w
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the least
-    doc_id. Documents without words, and rows with a NULL doc_id, all stay."""
-    linked = link_similar(docs, shingle_words, percent)
-    others = linked.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near duplicates: the one with the least doc_id.
+
+    Rows with one doc_id but different texts are judged apart, and of rows equal in both one
+    stays. A NULL doc_id comes after all others. Rows without words all stay.
+    """
+    placed = _placed_in_components(docs, shingle_words, percent).where("component IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
+    first = placed.groupBy("component").agg(F.min(order)["doc"].alias("first"))
+    texts = placed.groupBy("component", "doc").agg(F.count("*").alias("times"))
+    changed = (texts.join(first, "component").select("doc", (F.col("doc") == F.col("first")).alias("stays"), "times")
+               .where("NOT stays OR times > 1").checkpoint())
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct("*").alias("row"))
+    kept = keyed.join(changed, "doc", "left_anti").select("row.*")
+    repeated = changed.where("stays").select("doc")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(keyed.join(repeated, "doc").dropDuplicates(["doc"]).select("row.*"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
