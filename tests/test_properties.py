@@ -101,10 +101,10 @@ def test_catalog_joins_broadcast_folder_sets_when_few(spark, sf_dir):
         assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
 
 
-def test_catalog_joins_shuffle_beyond_the_folder_limit(spark, sf_dir, monkeypatch):
+def test_catalog_joins_shuffle_beyond_the_size_limit(spark, sf_dir, monkeypatch):
     from tillroll.operators import catalog as catalog_ops
 
-    monkeypatch.setattr(catalog_ops, "BROADCAST_FOLDER_LIMIT", 0)
+    monkeypatch.setattr(catalog_ops, "BROADCAST_PATH_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = catalog_jobs.data_folder_browser(spark, sf_dir)

@@ -7,12 +7,12 @@ after it. Paths compare exactly, case included.
 
 Filtering by a given root is a narrow, shuffle-free scan. Finding folders whose
 parent is (or is not) listed is a semi or anti join on path strings. In each of
-those joins one side is a set of folder paths, bounded by the number of folders.
-The folders are counted first (a scan of one column with the filter pushed
-down); below :data:`BROADCAST_FOLDER_LIMIT` that side is broadcast, so the
-listing itself is never shuffled and a hot parent folder (a tree's top folder
-can hold most of the files) cannot skew anything. Above the limit the joins
-shuffle both sides, and adaptive execution splits skewed partitions.
+those joins one side is a set of folder paths. The length of all folder paths is
+summed first (a scan of one column with the filter pushed down); up to
+:data:`BROADCAST_PATH_BYTES` that side is broadcast, so the listing itself is
+never shuffled and a hot parent folder (a tree's top folder can hold most of the
+files) cannot skew anything. Above the limit the joins shuffle both sides, and
+adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -22,18 +22,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sizes import human_bytes, path_name, path_parent
 
-# Folder-path sets up to this many paths (about 100 bytes each) are broadcast.
-BROADCAST_FOLDER_LIMIT = 500_000
+# Folder-path sets up to this size are broadcast.
+BROADCAST_PATH_BYTES = 64 << 20
+# What a row of a broadcast table takes besides its text.
+_ROW_BYTES = 32
 
 
-def folder_count(listing: DataFrame) -> int:
-    """Number of folder entries: the bound on every folder-path set joined here."""
-    return listing.where(F.col("entry_kind") == "dir").count()
+def folder_path_bytes(listing: DataFrame) -> int:
+    """Size of all folder paths: the bound on every folder-path set joined here."""
+    size = F.sum(F.coalesce(F.octet_length("entry_path"), F.lit(0)) + _ROW_BYTES)
+    return listing.where(F.col("entry_kind") == "dir").agg(size).first()[0] or 0
 
 
-def _small_side(paths: DataFrame, folders: int) -> DataFrame:
-    """Broadcast a folder-path set when the folder count shows it is small."""
-    return F.broadcast(paths) if folders <= BROADCAST_FOLDER_LIMIT else paths
+def _small_side(paths: DataFrame, path_bytes: int) -> DataFrame:
+    """Broadcast a folder-path set when the size of all folder paths shows it is small."""
+    return F.broadcast(paths) if path_bytes <= BROADCAST_PATH_BYTES else paths
 
 
 def _inside(root: str):
@@ -66,7 +69,7 @@ def directory_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     """Folders and their immediate subfolders.
 
     With ``root``: the folders whose parent is ``root``. Without: every folder
-    whose parent is itself a listed folder (the folders are counted first, one
+    whose parent is itself a listed folder (their paths are measured first, one
     small job, to choose the join). Columns ``parent_path, parent_name, name,
     entry_path``. ``key=value`` folders are ordinary folders here.
     """
@@ -74,27 +77,27 @@ def directory_catalog(listing: DataFrame, root: str | None = None) -> DataFrame:
     if root is not None:
         children = folders.where(_inside(root))
     else:
-        listed = _small_side(folders.select(F.col("entry_path").alias("_folder")), folder_count(listing))
+        listed = _small_side(folders.select(F.col("entry_path").alias("_folder")), folder_path_bytes(listing))
         children = folders.join(listed, folders["parent_path"] == listed["_folder"], "left_semi")
     return children.select("parent_path",
                            path_name("parent_path").alias("parent_name"),
                            "name", "entry_path")
 
 
-def top_folders(listing: DataFrame, folders_listed: int | None = None) -> DataFrame:
+def top_folders(listing: DataFrame, path_bytes: int | None = None) -> DataFrame:
     """Folders whose parent is not in the listing (one ``entry_path`` column).
 
     Only listed paths that are some folder's parent matter, so the listing is
     first reduced to those by a semi join against the folders' parents (a set
-    no larger than the folder count); the anti join then runs between two
+    no larger than the folders' own paths); the anti join then runs between two
     folder-sized sides instead of shuffling every entry path.
     """
-    count = folder_count(listing) if folders_listed is None else folders_listed
+    size = folder_path_bytes(listing) if path_bytes is None else path_bytes
     folders = with_path_parts(listing.where(F.col("entry_kind") == "dir"))
     parents = folders.select(F.col("parent_path").alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     listed = listing.select(F.col("entry_path").alias("_listed"))
-    parents = _small_side(parents, count)
-    listed_parents = _small_side(listed.join(parents, listed["_listed"] == parents["_parent"], "left_semi"), count)
+    parents = _small_side(parents, size)
+    listed_parents = _small_side(listed.join(parents, listed["_listed"] == parents["_parent"], "left_semi").distinct(), size)
     return (folders.join(listed_parents, folders["parent_path"] == listed_parents["_listed"], "left_anti")
             .select("entry_path"))
 
@@ -103,7 +106,7 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     """What a folder view shows: the entries directly inside a root folder.
 
     With ``root``: that folder. Without: every top folder (see :func:`top_folders`;
-    the folders are counted first, one small job, to choose the joins).
+    their paths are measured first, one small job, to choose the joins).
     Columns ``root_path, root_name, kind, name, entry_path, size_bytes,
     size_text``; folders have NULL sizes. Deeper entries do not appear.
     """
@@ -111,8 +114,8 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
     if root is not None:
         inside = entries.where(_inside(root))
     else:
-        count = folder_count(listing)
-        roots = _small_side(top_folders(listing, count).select(F.col("entry_path").alias("_root")), count)
+        path_bytes = folder_path_bytes(listing)
+        roots = _small_side(top_folders(listing, path_bytes).select(F.col("entry_path").alias("_root")), path_bytes)
         inside = entries.join(roots, entries["parent_path"] == roots["_root"], "left_semi")
     is_file = F.col("entry_kind") == "file"
     size = F.when(is_file, F.col("size_bytes").cast("bigint"))
