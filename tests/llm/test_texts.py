@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from tillroll.llm import chat_format, neighbours, quality
 from tillroll.llm.html_text import extract_text, page_text
@@ -80,6 +82,19 @@ def test_neighbours_meet_recall_and_leave_out_unusable_vectors(spark, monkeypatc
     assert neighbours.nearest(table.limit(0), "true").count() == 0
 
 
+def test_neighbours_meet_recall_on_tables_far_larger_than_the_least_candidates(spark, tmp_path):
+    random = np.random.default_rng(3)
+    scattered = random.standard_normal((40_000, 32))
+    parquet.write_table(pa.table({"vec_id": np.arange(40_000), "embedding": list(scattered)}), tmp_path / "vectors.parquet")
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = {(row.query_id, row.vec_id) for row in neighbours.nearest(table, "vec_id % 399 = 0", 10, 300).collect()}
+    asked = np.arange(0, 40_000, 399)
+    scores = scattered[asked] @ scattered.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = {(int(k), int(n)) for k, own in zip(asked, np.argsort(-scores, axis=1)[:, :10]) for n in own}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 @pytest.mark.parametrize("page,text", [
     ("", ""), ("plain &amp; simple", "plain & simple"), ("<p>a<p>b<br>c", "a\n\nb\nc"),
     ("<ul><li>a<li>b<ol><li>x<li>y</ol></ul>", "- a\n- b\n  1. x\n  2. y"),
