@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import bpe_round_trip, packing, token_counts
 
 # Made-up texts: odd white space, special strings, accents, long runs, control characters.
@@ -74,6 +75,15 @@ def test_packing_keeps_every_token_in_gapless_sequences(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_training_sequences_hold_the_tokens(spark, docs):
+    texts, tokenizer = docs.where("doc_id != 4"), Tokenizer.from_file(_file(packing.TOKENIZER_FILE))
+    found = {}
+    for row in sorted(corpus_pipeline.training_sequences(spark, texts, "").collect(), key=lambda row: row.piece):
+        assert len(row.ids) == row.length
+        found.setdefault(row.doc_id, []).extend(row.ids)
+    assert found == {row.doc_id: tokenizer.encode(row.text or "", add_special_tokens=False).ids + [0] for row in texts.collect()}
+
+
 def test_plan_is_best_fit_decreasing():
     random = np.random.default_rng(5)
     for _ in range(30):

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_bytes import distinct_segments, ragged_take, segments, text_slices
+from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -260,16 +261,20 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                    end_id: int = END_OF_TEXT) -> DataFrame:
-    """Cut all documents into pieces and pack them; one row per piece without its ids.
+    """Cut all documents into pieces and pack them; one row per piece, with its ids and its place.
 
-    The pieces are checkpointed, so texts are encoded once and a lost executor costs no
-    more than its own tasks. An empty table gives no rows.
+    The pieces are written to the shared folder, so texts are encoded once and a lost executor
+    costs no more than its own tasks; as Parquet, so that working out the places doesn't read
+    the ids. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id).drop("ids").checkpoint()
-    return pack(pieces, capacity)
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "token-pieces")
+    token_pieces(docs, tokenizer_path, capacity, end_id).write.parquet(folder)
+    return pack(spark.read.parquet(folder), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents of a data folder in sequences of 2048 tokens, with the tokenizer in TOKENIZER_DIR."""
+    """The places of all documents of a data folder in sequences of 2048 tokens, with a checksum for
+    the ids themselves; the tokenizer is in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).drop("ids")
