@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import line_dedup, passage_dedup, similarity_join
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -73,6 +74,14 @@ def test_lines(spark, least):
     assert "Python" not in changed._jdf.queryExecution().toString() and "Arrow" not in changed._jdf.queryExecution().toString()
 
 
+def test_a_line_that_repeats_by_itself_is_removed(spark):
+    docs = spark.createDataFrame([(1, "a\nb", "x", "y", 3), (2, "c\na\nd", "x", "y", 5), (3, "a", "x", "y", 1)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert sorted((r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect()) == [(1, "a\nb"), (2, "c\nd"), (3, "")]
+    stage = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in stage.collect()) == [(1, "a\nb", 3), (2, "c\nd", 3)]
+
+
 def _linked(rows, length, percent):
     sets = []
     for _, text in rows:
