@@ -75,6 +75,12 @@ def test_packing_keeps_every_token_in_gapless_sequences(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_very_long_white_space_inside_a_text_is_encoded(spark):
+    path, text = _file(packing.TOKENIZER_FILE), "a" + " " * 2_000_000 + "b"
+    pieces = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), path).orderBy("piece").collect()
+    assert [n for row in pieces for n in row.ids] == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_training_sequences_hold_the_tokens(spark, docs):
     texts, tokenizer = docs.where("doc_id != 4"), Tokenizer.from_file(_file(packing.TOKENIZER_FILE))
     found = {}

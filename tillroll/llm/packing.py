@@ -30,6 +30,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 PIECES_PER_BUCKET = 20_000
+# Texts are encoded this many bytes at a time, and words beyond this length by the slower encoder,
+# as the faster one cannot read very long runs of white space.
+SLICE_BYTES = 4 << 20
+LONG_WORD = 1000
 # How byte-level BPE tokenizers split a text into pre-tokens.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -58,7 +62,7 @@ class _Encoder:
         """(ids, where each word's ids start among them, how many each word has)."""
         # A line break between words is a token of its own, so one call encodes them all.
         # Words whose own white space would run into it are encoded by themselves.
-        apart = [self._ranked is None or "\n" in word or word[-1:].isspace() or word[:2].isspace() for word in words]
+        apart = [self._ranked is None or len(word) > LONG_WORD or "\n" in word or word[-1:].isspace() or word[:2].isspace() for word in words]
         rows = np.array(apart, dtype=bool)
         starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         alone = [coded.ids for coded in self._tokenizer.encode_batch_fast(
@@ -135,7 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             ids, starts = encoder.encode(data, offsets, end_id)
             totals = np.diff(starts)
             pieces = -(-totals // capacity)
@@ -259,22 +263,30 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         (F.col("plan_offset") + step % F.col("per_sequence") * F.col("length")).alias("offset"))
 
 
+def _written_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """The documents' pieces, each with a ``piece_key`` of its own, from a table in the shared folder,
+    so that texts are encoded once and a lost executor costs no more than its own tasks."""
+    folder = fresh_folder(docs.sparkSession, "token-pieces")
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
+    pieces.withColumn("piece_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                    end_id: int = END_OF_TEXT) -> DataFrame:
     """Cut all documents into pieces and pack them; one row per piece, with its ids and its place.
 
-    The pieces are written to the shared folder, so texts are encoded once and a lost executor
-    costs no more than its own tasks; as Parquet, so that working out the places doesn't read
-    the ids. An empty table gives no rows.
+    Places are worked out from narrow rows and then joined to the ids, which are shuffled once
+    at most. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    folder = fresh_folder(spark, "token-pieces")
-    token_pieces(docs, tokenizer_path, capacity, end_id).write.parquet(folder)
-    return pack(spark.read.parquet(folder), capacity)
+    pieces = _written_pieces(docs, tokenizer_path, capacity, end_id)
+    places = pack(pieces.select("piece_key", "doc_id", "piece", "length"), capacity)
+    return pieces.join(places.select("piece_key", "sequence_id", "offset"), "piece_key").drop("piece_key")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of all documents of a data folder in sequences of 2048 tokens, with a checksum for
     the ids themselves; the tokenizer is in TOKENIZER_DIR."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).drop("ids")
+    pieces = _written_pieces(read_table(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS, END_OF_TEXT)
+    return pack(pieces.drop("ids", "piece_key"))

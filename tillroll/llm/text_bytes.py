@@ -99,7 +99,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 # A fixed random value per byte, so that short strings spread over all 64 bits.
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BLOCK = 4096
+
+
+def _power_tables(factor: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose products ``high[i // 4096] * low[i % 4096]`` are the powers of ``factor``."""
+    low = np.cumprod(np.append(np.uint64(1), np.full(_BLOCK - 1, factor)))
+    return np.cumprod(np.append(np.uint64(1), np.full(size // _BLOCK, low[-1] * factor))), low
 
 
 class SpanHashes:
@@ -109,14 +115,14 @@ class SpanHashes:
     """
 
     def __init__(self, data: np.ndarray, values: np.ndarray = _BYTE_VALUES):
-        size = len(data) + 1
-        if len(_powers[0]) < size:
-            _powers[:] = [np.cumprod(np.append(np.uint64(1), np.full(size, factor))) for factor in (_BASE, _INVERSE)]
-        self._sums = np.zeros(size, np.uint64)
-        np.cumsum(values[data] * _powers[0][:size - 1], out=self._sums[1:])
+        high, low = _power_tables(_BASE, len(data))
+        self._inverse = _power_tables(_INVERSE, len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * np.outer(high, low).ravel()[:len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * _powers[1][starts])
+        high, low = self._inverse
+        return mixed((self._sums[ends] - self._sums[starts]) * (high[starts // _BLOCK] * low[starts % _BLOCK]))
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
