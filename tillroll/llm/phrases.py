@@ -232,8 +232,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     kept = weakest.join(around, ["lang", "phrase"], "left").where("longer IS NULL OR 100 * longer < 80 * a")
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     totals = known.where("length = 0").select("lang", F.col("f").alias("n"))
-    return (kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top).join(totals, "lang")
-            .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+    return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
+            .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
