@@ -45,6 +45,9 @@ CASES = [
     ("card_segments", shoppers.card_segments, shoppers.CARD_SEGMENTS_SQL, False),
     ("card_retention", shoppers.card_retention, shoppers.CARD_RETENTION_SQL, False),
     ("products_bought_together", shoppers.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("sales_with_card_tier", shoppers.sales_with_card_tier, shoppers.SALES_WITH_CARD_TIER_SQL, False),
+    ("sales_subtotals", sales.sales_subtotals, sales.SALES_SUBTOTALS_SQL, False),
+    ("folder_sizes", catalog.folder_sizes, catalog.FOLDER_SIZES_SQL, False),
     ("transactions_load", tables.transactions_load, tables.TRANSACTIONS_LOAD_SQL, False),
     ("category_association", tables.category_association, tables.CATEGORY_ASSOCIATION_SQL, False),
     ("human_bytes", catalog.human_bytes, catalog.HUMAN_BYTES_SQL, False),

@@ -60,6 +60,13 @@ DATA_FOLDER_JOBS = {
     "card_segments": shoppers.card_segments,
     "card_retention": shoppers.card_retention,
     "products_bought_together": shoppers.products_bought_together,
+    "sales_with_card_tier": shoppers.sales_with_card_tier,
+    "basket_value_spread": shoppers.basket_value_spread,
+    "purchase_sequences": shoppers.purchase_sequences,
+    "sales_subtotals": sales.sales_subtotals,
+    "store_sales_breaks": sales.store_sales_breaks,
+    "misspelt_values": tables.misspelt_values,
+    "folder_sizes": catalog.folder_sizes,
     "column_profile": tables.column_profile,
     "category_association": tables.category_association,
     "store_sales_forecast": tables.store_sales_forecast,

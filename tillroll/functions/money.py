@@ -9,7 +9,7 @@ Each amount is therefore split into three parts:
 
 * ``whole pence``: amounts that are an exact number of pence (nearly all till
   lines) are summed as 64-bit integers: exact and as fast as a double sum;
-* ``fine pounds``: other amounts below 1e18 are summed as a ``DECIMAL(28,8)``;
+* ``fine pounds``: other amounts, those from 10 million pounds up included, below 1e18 are summed as a ``DECIMAL(28,8)``;
 * ``far pounds``: amounts beyond, infinities and NaN are summed as doubles, so
   they show in the total as they would in a plain sum.
 
@@ -30,8 +30,8 @@ FINE_POUNDS = "fine_pounds"
 FAR_POUNDS = "far_pounds"
 MONEY_PARTS = (WHOLE_PENCE, FINE_POUNDS, FAR_POUNDS)
 
-# Beyond this magnitude a double no longer holds every pence exactly.
-_PENCE_SAFE_LIMIT = 1e13
+# Amounts below this are summed as whole pence: even nine billion of them fit 64 bits.
+_PENCE_SAFE_LIMIT = 1e7
 _FINE_LIMIT = 1e18
 _FINE_TYPE = "decimal(28,8)"
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import sale_date
 from tillroll.functions.money import merged_money_sums, money_sums, rounded_total
 
 GUEST = "guest"
@@ -52,3 +53,30 @@ def card_activity(transactions: DataFrame, cards: DataFrame) -> DataFrame:
                  *merged_money_sums())
             .select("card_tier", "cards", "transaction_count",
                     rounded_total().alias("net_spend_amt")))
+
+
+def tier_histories(cards: DataFrame) -> DataFrame:
+    """One row per card with the tiers it was given, oldest first: ``card_id, history`` (``issued_on, card_tier``).
+
+    A registration without a date comes before all dated ones. Of several tiers given on one
+    day the first by code point counts, so a history is no longer than the days it covers.
+    """
+    days = (cards.where("card_id IS NOT NULL").groupBy("card_id", "issued_on")
+            .agg(F.min(F.lower(F.trim("card_tier"))).alias("card_tier")))
+    return days.groupBy("card_id").agg(F.sort_array(F.collect_list(F.struct("issued_on", "card_tier"))).alias("history"))
+
+
+def sales_with_card_tier(transactions: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each sale once, with the tier its card had on that day.
+
+    Columns ``transaction_id, card_id, sale_date, net_spend_amt, card_tier``. The tier is NULL for
+    guests, for sales without a date and for cards that had not been issued yet. ``histories``
+    comes from :func:`tier_histories`; pass it as a stored table, so that adaptive execution may
+    broadcast it, or split the sales of a very busy card over several tasks.
+    """
+    sales = (transactions.select("transaction_id", "card_id", sale_date("date_id").alias("sale_date"), "net_spend_amt")
+             .dropDuplicates(["transaction_id"]))
+    given = F.filter("history", lambda tier: tier["issued_on"].isNull() | (tier["issued_on"] <= F.col("sale_date")))
+    return sales.join(histories, "card_id", "left").select(
+        "transaction_id", "card_id", "sale_date", "net_spend_amt",
+        F.when(F.col("sale_date").isNotNull(), F.try_element_at(given, F.lit(-1))["card_tier"]).alias("card_tier"))

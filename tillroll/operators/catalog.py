@@ -125,3 +125,28 @@ def folder_browser(listing: DataFrame, root: str | None = None) -> DataFrame:
                          "name", "entry_path",
                          size.alias("size_bytes"),
                          human_bytes(size).alias("size_text"))
+
+
+def folder_sizes(listing: DataFrame) -> DataFrame:
+    """What each folder holds at any depth: ``entry_path, file_count, folder_count, size_bytes, size_text``.
+
+    Entries are first added up per parent folder, and each of these sums then goes to all folders
+    above it, so a tree is never brought together in one task. Sizes that are NULL count as 0; a
+    total beyond 64 bits is NULL.
+    """
+    is_file, is_folder = F.col("entry_kind") == "file", F.col("entry_kind") == "dir"
+    size = F.when(is_file, F.col("size_bytes")).cast("decimal(20,0)")
+    inside = (listing.groupBy(path_parent("entry_path").alias("parent")).agg(
+        F.count_if(is_file).alias("files"), F.count_if(is_folder).alias("folders"), F.sum(size).alias("bytes"))
+        .where("parent IS NOT NULL"))
+    # A folder above is the path up to any of its separators.
+    above = F.expr(r"""concat(array(parent), transform(
+        filter(sequence(1, length(parent) + 1), place -> substring(parent, place, 1) IN ('/', '\\')),
+        place -> left(parent, place - 1)))""")
+    totals = (inside.withColumn("folder", F.explode(above)).groupBy("folder")
+              .agg(F.sum("files").alias("files"), F.sum("folders").alias("folders"), F.sum("bytes").alias("bytes")))
+    folders = listing.where(is_folder).select("entry_path")
+    held = F.coalesce("bytes", F.lit(0)).try_cast("bigint")
+    return folders.join(totals, folders["entry_path"] == totals["folder"], "left").select(
+        "entry_path", F.coalesce("files", F.lit(0)).alias("file_count"), F.coalesce("folders", F.lit(0)).alias("folder_count"),
+        held.alias("size_bytes"), human_bytes(held).alias("size_text"))

@@ -39,6 +39,15 @@ SELECT parent_path AS root_path, regexp_extract(parent_path, '[^/\\\\]*$') AS ro
 FROM entries WHERE parent_path IN (SELECT entry_path FROM roots)
 """
 
+FOLDER_SIZES_SQL = f"""
+SELECT entry_path, file_count, folder_count, size_bytes, {SIZE_TEXT} AS size_text
+FROM (SELECT f.entry_path, count(*) FILTER (e.entry_kind = 'file') AS file_count, count(*) FILTER (e.entry_kind = 'dir') AS folder_count,
+             CAST(coalesce(sum(e.size_bytes) FILTER (e.entry_kind = 'file'), 0) AS BIGINT) AS size_bytes
+      FROM file_listing f LEFT JOIN file_listing e
+        ON starts_with(e.entry_path, f.entry_path || '/') OR starts_with(e.entry_path, f.entry_path || '\\')
+      WHERE f.entry_kind = 'dir' GROUP BY f.entry_path)
+"""
+
 
 def human_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``entry_path, size_text``: each listed size as readable text."""
@@ -66,3 +75,7 @@ def data_folder_browser(spark: SparkSession, data_dir: str, root: str | None = N
     """The entries directly inside ``root`` (by default inside every top folder)."""
     return ops.folder_browser(read_table(spark, data_dir, "file_listing"), root)
 
+
+def folder_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, subfolders and bytes that each folder holds at any depth."""
+    return ops.folder_sizes(read_table(spark, data_dir, "file_listing"))

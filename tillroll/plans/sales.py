@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import breaks, subtotals
 from tillroll.operators import sales as ops
 from tillroll.plans.sql import MONTHLY_TOTALS, SALE_DATE
 from tillroll.plans.workspace import fresh_folder
@@ -76,6 +77,14 @@ SELECT CAST(month(sale_date) AS INTEGER) AS month, CAST(year(sale_date) AS INTEG
 FROM c GROUP BY 1, 2, band ORDER BY year NULLS FIRST, month NULLS FIRST, band
 """
 
+SALES_SUBTOTALS_SQL = """
+SELECT Country, store_format, Product_Code, grouping(Country) = 1 AS all_countries, grouping(store_format) = 1 AS all_formats,
+       grouping(Product_Code) = 1 AS all_products, count(*) AS transaction_count,
+       CAST(round(sum(CAST(net_spend_amt AS DECIMAL(38, 8))), 2) AS DOUBLE) AS net_spend
+FROM (SELECT t.Country, s.store_format, t.Product_Code, t.net_spend_amt FROM transactions t LEFT JOIN stores s USING (store_id))
+GROUP BY CUBE (Country, store_format, Product_Code)
+"""
+
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net spend per calendar month and year, rounded to pence, ordered by month then year."""
@@ -145,3 +154,12 @@ def late_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and net spend per sale month by how long after the sale they were loaded."""
     return ops.late_load_report(read_table(spark, data_dir, "transactions"))
 
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net spend by country, store format and product, with all subtotals."""
+    return subtotals.sales_subtotals(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "stores"))
+
+
+def store_sales_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store's level of daily sales shifts."""
+    return breaks.store_sales_breaks(read_table(spark, data_dir, "transactions"))

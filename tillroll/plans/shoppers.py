@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import baskets, cards, sequences
 from tillroll.operators import shoppers as ops
 from tillroll.plans.sql import SALE_DATE
+from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import read_table
 
 CARD_SEGMENTS_SQL = f"""
@@ -49,6 +51,15 @@ SELECT p.product, p.other_product, basket_count, basket_count / baskets AS suppo
 FROM pairs p JOIN held h ON h.product = p.product JOIN held o ON o.product = p.other_product, n
 """
 
+SALES_WITH_CARD_TIER_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT ON (transaction_id) transaction_id, card_id, {SALE_DATE} AS sale_date, net_spend_amt FROM transactions),
+given AS (SELECT card_id, issued_on, min(lower(trim(card_tier))) AS card_tier FROM cards GROUP BY card_id, issued_on)
+SELECT l.transaction_id, l.card_id, l.sale_date, l.net_spend_amt, g.card_tier
+FROM lines l LEFT JOIN given g ON g.card_id = l.card_id AND l.sale_date IS NOT NULL AND (g.issued_on IS NULL OR g.issued_on <= l.sale_date)
+QUALIFY row_number() OVER (PARTITION BY l.transaction_id ORDER BY g.issued_on DESC NULLS LAST) = 1
+"""
+
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of every loyalty card, with scores from 1 to 5."""
@@ -63,3 +74,22 @@ def card_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products found in the same baskets, and how much more often than by chance."""
     return ops.products_bought_together(read_table(spark, data_dir, "transactions"))
+
+
+def sales_with_card_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the loyalty tier its card had on that day."""
+    folder = fresh_folder(spark, "tier-histories")
+    cards.tier_histories(read_table(spark, data_dir, "cards")).write.parquet(folder)
+    return cards.sales_with_card_tier(read_table(spark, data_dir, "transactions"), spark.read.parquet(folder))
+
+
+def basket_value_spread(spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Median and 90th percentile of basket values per store: stores daily summaries and answers from them."""
+    folder = fresh_folder(spark, "basket-summaries")
+    baskets.daily_basket_summaries(read_table(spark, data_dir, "transactions")).write.parquet(folder)
+    return baskets.basket_value_spread(spark.read.parquet(folder), first_day, last_day)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least a twentieth of all cards bought one after another."""
+    return sequences.purchase_sequences(read_table(spark, data_dir, "transactions"))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import forecast, loading, profile
+from tillroll.operators import forecast, loading, misspellings, profile
 from tillroll.plans.sql import SALE_DATE
 from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import TABLES, read_table
@@ -55,3 +55,8 @@ def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's expected net spend on the 28 days after the last complete week of sales."""
     return forecast.store_sales_forecast(read_table(spark, data_dir, "transactions"))
+
+
+def misspelt_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare countries and product codes that are one typing slip away from a frequent one."""
+    return misspellings.misspelt_values(read_table(spark, data_dir, "transactions"))
