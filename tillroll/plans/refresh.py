@@ -15,7 +15,6 @@ changes nothing. One writer at a time per store.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -31,7 +30,7 @@ from pyspark.sql.types import (
 from tillroll.functions.dates import sale_date
 from tillroll.functions.money import FAR_POUNDS, FINE_POUNDS, MONEY_PARTS, WHOLE_PENCE
 from tillroll.operators.sales import finish_totals, merge_parts, month_year_row_parts, order_by_month
-from tillroll.streaming.publish import newest_partition
+from tillroll.streaming.publish import newest_number, read_folder
 
 VERSION_COLUMN = "version"
 _TOTAL, _BATCH = "total", "batch"
@@ -48,17 +47,10 @@ STORE_SCHEMA = StructType([
 
 
 def _read_store(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    full = StructType([*STORE_SCHEMA.fields, StructField(VERSION_COLUMN, LongType(), True)])
-    try:
-        versions = spark.read.schema(full).parquet(store)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None, 0
-    newest = newest_partition(versions, VERSION_COLUMN)
+    newest = newest_number(spark, store, VERSION_COLUMN, 1)
     if newest is None:
         return None, 0
-    return versions.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN), newest
+    return read_folder(spark, f"{store}/{VERSION_COLUMN}={newest}", STORE_SCHEMA), newest
 
 
 def applied_batches(spark: SparkSession, store: str) -> DataFrame:
