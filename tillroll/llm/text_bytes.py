@@ -105,7 +105,7 @@ _BLOCK = 4096
 def _power_tables(factor: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Two short tables whose products ``high[i // 4096] * low[i % 4096]`` are the powers of ``factor``."""
     low = np.cumprod(np.append(np.uint64(1), np.full(_BLOCK - 1, factor)))
-    return np.cumprod(np.append(np.uint64(1), np.full(size // _BLOCK, low[-1] * factor))), low
+    return np.cumprod(np.append(np.uint64(1), np.full(size // _BLOCK, low[-1:] * factor))), low
 
 
 class SpanHashes:
