@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,22 +16,24 @@ from tillroll.llm import context_tree
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _path(word: bytes, position: int) -> list:
+def _path(lang: str, word: bytes, position: int) -> list:
     """The contexts of one byte, from none to the whole beginning of the word."""
     before = (b"\0\0 " + word)[:position + 3]
-    return [(size, before[len(before) - size:]) for size in range(4)] + ([(4, word[:position])] if position > 2 else [])
+    return [None] + [(lang, size, before[len(before) - size:]) for size in range(4)] + ([(lang, 4, word[:position])] if position > 2 else [])
 
 
-def _decisions(word: bytes):
+def _decisions(splits, lang: str, word: bytes):
     for position, byte in enumerate(word + b"\0"):
-        for k in range(8):
-            yield [(context, byte >> (8 - k), k) for context in _path(word, position)], byte >> (7 - k) & 1
+        for split in splits[:, byte][splits[:, byte] > 0].tolist():
+            yield [(context, split) for context in _path(lang, word, position)], int(byte >= split)
 
 
 def _model(counts: Counter):
+    letters = Counter(byte for _, word in counts for byte in word.encode() + b"\0")
+    splits = context_tree.balanced_splits(np.array([letters[byte] for byte in range(256)]))
     seen, children = defaultdict(lambda: [0, 0]), defaultdict(set)
-    for word, n in counts.items():
-        for path, bit in _decisions(word.encode()):
+    for (lang, word), n in counts.items():
+        for path, bit in _decisions(splits, lang, word.encode()):
             for upper, lower in zip(path, path[1:]):
                 children[upper].add(lower)
             for node in path:
@@ -48,9 +51,9 @@ def _model(counts: Counter):
             weighted[node] = own if below is None else max(own, below) + math.log1p(math.exp(-abs(own - below))) - math.log(2)
         return weighted[node]
 
-    def score(word: str) -> float:
+    def score(lang: str, word: str) -> float:
         total = 0.0
-        for path, bit in _decisions(word.encode()):
+        for path, bit in _decisions(splits, lang, word.encode()):
             likely = None
             for node in reversed(path):
                 a, b = seen[node]
@@ -65,6 +68,12 @@ def _model(counts: Counter):
     return score
 
 
+def test_questions_tell_all_bytes_apart():
+    for uses in (np.zeros(256), np.arange(256) ** 3, np.eye(256)[7] * 1000):
+        answers = {tuple((byte >= split) for split in row if split) for byte, row in enumerate(context_tree.balanced_splits(uses).T)}
+        assert len(answers) == 256
+
+
 @pytest.mark.parametrize("common", [2, 1 << 19])
 def test_scores_equal_a_tree_built_step_by_step(spark, monkeypatch, common):
     monkeypatch.setattr(context_tree, "COMMON_WORDS", common)
@@ -73,15 +82,20 @@ def test_scores_equal_a_tree_built_step_by_step(spark, monkeypatch, common):
     # Made-up texts.
     texts = [" ".join(draw.choice(["the", "The", "then", "thenceé", "a", "ab\x01", "ab", "therefore", "日本語", "x" * 40])
                       for _ in range(draw.randrange(12))) for _ in range(40)] + [None, "", " \n\t", "unseen word"]
-    rows = [(k // 2, text, k % 4 == 3, "x") for k, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held boolean, score string")
+    rows = [(k // 2, text, k % 4 == 3, ("en", "fr", None)[k % 3]) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held boolean, lang string").withColumn("score", F.lit("x"))
     tokens = [[*re.findall("[^\x20\x09-\x0D]+", (text or "").translate(LOWER)), "\n"] for text in texts]
     counts = Counter(word for (_, _, held, _), own in zip(rows, tokens) if not held for word in own)
-    every = Counter({word: counts[word] for own in tokens for word in own})
+    by_lang = Counter((lang, word) for (_, _, held, lang), own in zip(rows, tokens) if not held for word in own)
+    every = Counter({(lang, word): by_lang[lang, word] for (*_, lang), own in zip(rows, tokens) for word in own})
     score, total = _model(every), sum(counts.values())
+
+    def share(lang):
+        return math.log10((by_lang[lang, "\n"] + 1 / context_tree.LANGUAGES) / (counts["\n"] + 1))
+
     want = [(doc_id, held, len(own), sum(counts[word] > 0 for word in own), total,
-             sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in own), sum(map(score, own)))
-            for (doc_id, _, held, _), own in zip(rows, tokens)]
+             sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in own), share(lang) + sum(score(lang, word) for word in own))
+            for (doc_id, _, held, lang), own in zip(rows, tokens)]
     got = [tuple(row) for row in context_tree.score_texts(docs, F.col("held")).collect()]
     key = lambda row: (*row[:5], round(row[5], 6), round(row[6], 6))
     for found, expected in zip(sorted(got, key=key), sorted(want, key=key), strict=True):
