@@ -52,7 +52,7 @@ def _lines(rows, least):
     seen, kept = set(), {}
     for doc_id, text in sorted({row for row in rows if row[1] is not None}, key=lambda row: (row[0] is not None, row[0] or 0)):
         lines = text.split("\n")
-        filled = [k for k, line in enumerate(lines) if line.strip(" ")]
+        filled = [k for k, line in enumerate(lines) if line.strip()]
         gone = set()
         for k in range(len(filled) - least + 1):
             run = tuple(lines[n] for n in filled[k:k + least])
@@ -66,7 +66,7 @@ def _lines(rows, least):
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_lines(spark, least):
     rows = [(1, "a\nb\nc"), (2, "x\na\nb\n\nc\ny"), (2, "x\na\nb\n\nc\ny"), (3, None), (4, ""), (5, "a\na\na\na"), (6, "c\nb"),
-            (None, "a\nb\nc"), (7, "\n\n\n"), (8, "y"), (9, "\n".join(map(str, range(2000)))), (10, "\n".join(map(str, range(1500))))]
+            (None, "a\nb\nc"), (7, "\n\n\n"), (8, "y"), (11, "a\r\n\r\nq\r\n\r\n\u3000\r\na\r\n\r\n"), (9, "\n".join(map(str, range(2000)))), (10, "\n".join(map(str, range(1500))))]
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id bigint, text string, removed string")
     changed = line_dedup.remove_repeated_lines(docs, least)
     assert sorted(((r.doc_id, r.text) for r in changed.collect()), key=str) == _lines(rows, least)

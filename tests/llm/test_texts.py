@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from tillroll.llm import chat_format, neighbours, quality
 from tillroll.llm.html_text import extract_text, page_text
@@ -82,6 +83,14 @@ def test_neighbours_meet_recall_and_leave_out_unusable_vectors(spark, monkeypatc
     assert neighbours.nearest(table.limit(0), "true").count() == 0
 
 
+def test_one_short_vector_changes_no_other_result(spark):
+    vectors = np.random.default_rng(4).standard_normal((60, 8)).tolist()
+    first = spark.range(60).orderBy(F.xxhash64("id")).first()["id"]
+    short = [[1.0] if k == first else own for k, own in enumerate(vectors)]
+    found = [tuple(row) for row in neighbours.nearest(spark.createDataFrame(list(enumerate(short)), "vec_id bigint, embedding array<double>"), "true", 3).collect()]
+    assert len(found) == 59 * 3 and all(first not in (query, other) for query, _, other, _ in found)
+
+
 def test_neighbours_meet_recall_on_tables_far_larger_than_the_least_candidates(spark, tmp_path):
     random = np.random.default_rng(3)
     scattered = random.standard_normal((40_000, 32))

@@ -35,6 +35,8 @@ RECALL = 0.95
 # be copied to more than BLOCKS of them.
 BLOCK_ROWS = 1024
 BLOCKS = 16
+# However large the table, a task holds no more than this many vectors to compare with.
+MOST_ROWS = 65_536
 SCORES_AT_ONCE = 1 << 22
 
 
@@ -148,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, can
     SAMPLE_ROWS vectors. ``candidates`` is how many vectors a query meets at least, over all
     trees; up to that many rows the search is exact. On larger tables a query meets as many as
     it takes to find a share RECALL of the true neighbours, measured on TRIAL_QUERIES queries.
-    Vectors that are NULL, zero, of another length than the first sampled one, or hold NULL or
+    Vectors that are NULL, zero, of another length than most, or hold NULL or
     non-finite components take no part.
     """
     usable = vectors.select("vec_id", "embedding").where(
@@ -160,14 +162,14 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, can
             .withColumn("same", F.min("vec_id").over(by_vector)).checkpoint())
     distinct = held.where("copy = 1").select("same", "embedding")
     asked = usable.where(is_query).join(distinct, "embedding").select(F.col("vec_id").alias("query_id"), F.col("same").alias("query"))
-    sample = distinct.orderBy(F.xxhash64("same"), "same").limit(SAMPLE_ROWS).collect()
-    if not sample:
+    usual = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    width = len(sample[0]["embedding"])
-    distinct = distinct.where(F.size("embedding") == width)
+    distinct = distinct.where(F.size("embedding") == usual["width"])
+    sample = distinct.orderBy(F.xxhash64("same"), "same").limit(SAMPLE_ROWS).collect()
     squared = F.aggregate("embedding", F.lit(0.0), lambda sum_so_far, x: sum_so_far + x.cast("double") * x)
     longest, total = distinct.agg(F.max(squared), F.count("*")).first()
-    fitted = _lifted(np.array([row["embedding"] for row in sample if len(row["embedding"]) == width], np.float64), longest)
+    fitted = _lifted(np.array([row["embedding"] for row in sample], np.float64), longest)
     random = np.random.default_rng(7)
     trees = [_grow(fitted, random) for _ in range(TREES if total > candidates else 1)]
 
@@ -220,7 +222,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, can
     if wanted is None:
         # The root of one tree holds all vectors.
         trees, wanted = trees[:1], total
-    forest = _Forest(trees, forest.starts[:len(trees)], max(BLOCK_ROWS, wanted // BLOCKS))
+    forest = _Forest(trees, forest.starts[:len(trees)], min(max(BLOCK_ROWS, wanted // BLOCKS), MOST_ROWS))
 
     def stored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

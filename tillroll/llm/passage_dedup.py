@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_bytes import SpanHashes, flat_bytes, mixed, per_document, ragged_take, text_slices
+from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import read_table
 
 DEPTH = 200
@@ -123,8 +124,11 @@ def repeated_spans(keyed: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     groups = keyed.select("doc", F.col("row.text").alias("text")).mapInArrow(
         dealt, "digit bigint, doc bigint, place bigint, second bigint")
-    # Only digits that occur again go on; the large side of the join can be split.
-    groups = groups.join(groups.groupBy("digit").count().where("count > 1"), "digit").checkpoint()
+    # Only digits that occur again go on. Their counts are stored, so that adaptive execution can
+    # split the join where very many texts share a digit.
+    folder = fresh_folder(keyed.sparkSession, "repeated-digits")
+    groups.groupBy("digit").count().where("count > 1").write.parquet(folder)
+    groups = groups.join(keyed.sparkSession.read.parquet(folder), "digit").checkpoint()
     size, start = F.col("place") % _REACH + 1, F.floor(F.col("place") / _REACH)
     seconds = groups.groupBy("digit", "second").agg(
         F.count("*").alias("times"), F.min(F.struct("doc", "place")).alias("one"), (F.max("count") > HOT_GROUPS).alias("hot"))
