@@ -23,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_bytes import SpanHashes, distinct_segments, flat_bytes, mixed, per_document, ragged_take, text_slices, words
+from tillroll.llm.text_bytes import SpanHashes, distinct_segments, flat_bytes, mixed, per_document, text_slices, word_bytes, words
 from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import read_table
 
 END = "\n"
 # Words at work at a time, and how many of the most frequent words every task knows by heart.
-BLOCK_WORDS = 1 << 15
+BLOCK_WORDS = 1 << 14
 COMMON_WORDS = 1 << 19
-SLICE_BYTES = 4 << 20
+# Bytes of text at a time when words are counted, and when texts are scored, which takes more memory a byte.
+COUNT_BYTES, SCORE_BYTES = 4 << 20, 1 << 20
 _START = 0x20
 # Languages are numbered by a hash. Two that share a number share their contexts.
 LANGUAGES = 1 << 16
@@ -195,17 +196,16 @@ def _score_words(splits: np.ndarray, key: np.ndarray, one: np.ndarray, left: np.
     return score
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple]:
     """(rows, bytes of all words on end, where each word starts, first word of each document)."""
-    for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
+    for rows, data, offsets in text_slices(batches, limit=limit):
         starts, ends, first = words(data, offsets)
-        lengths = ends - starts
-        yield rows, ragged_take(_LOWER[data], starts, lengths), np.append(0, np.cumsum(lengths)), first
+        yield rows, _LOWER[word_bytes(data)], np.append(0, np.cumsum(ends - starts)), first
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``language, word, n, uses``: how often each word stands in training texts, and in all, per slice of text and language."""
-    for rows, data, bounds, first in _slices(batches):
+    for rows, data, bounds, first in _slices(batches, COUNT_BYTES):
         trains = ~rows.column("held_out").to_numpy(zero_copy_only=False)
         languages, own = np.unique(rows.column("language").to_numpy(), return_inverse=True)
         word, distinct = distinct_segments(data, bounds)
@@ -272,7 +272,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     end_score = {row["language"]: row["score"] + float(np.log10((row["n"] + 1 / LANGUAGES) / (end_n + 1))) for row in ends}
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds, first in _slices(batches):
+        for rows, data, bounds, first in _slices(batches, SCORE_BYTES):
             language = rows.column("language").to_numpy()
             own = mixed(SpanHashes(data).of(bounds[:-1], bounds[1:]) + np.repeat(language, np.diff(first)).astype(np.uint64))
             place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)

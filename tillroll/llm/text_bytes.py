@@ -95,6 +95,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes of all :func:`words`, on end."""
+    return data[~_SPACES[data]]
+
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 # A fixed random value per byte, so that short strings spread over all 64 bits.
