@@ -6,6 +6,9 @@ input again therefore adds nothing, and a load that was cut short is completed b
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +48,15 @@ def load_transactions(transactions: DataFrame, store: str) -> tuple[DataFrame, D
     dated_schema = _dated_schema(transactions)
     quarantine_schema = StructType([*transactions.schema.fields, StructField("reason", StringType())])
     dated_folder, quarantine_folder = f"{store.rstrip('/')}/{DATED}", f"{store.rstrip('/')}/{QUARANTINE}"
-    known = (_stored(spark, dated_folder, dated_schema).select("transaction_id")
+    # Copies of a line share its date, so of the stored lines only the months in this load are read.
+    day = sale_date("date_id")
+    months = transactions.select(F.year(day).alias("year"), F.month(day).alias("month")).distinct().where("year IS NOT NULL").collect()
+    years = {row["year"] for row in months}
+    same_months = reduce(or_, [(F.col("year") == year) & F.col("month").isin([row["month"] for row in months if row["year"] == year])
+                               for year in years], F.lit(False))
+    known = (_stored(spark, dated_folder, dated_schema).where(same_months).select("transaction_id")
              .unionByName(_stored(spark, quarantine_folder, quarantine_schema).select("transaction_id")))
-    new = transactions.dropDuplicates(["transaction_id"]).join(known, "transaction_id", "left_anti").withColumn("sale_date", sale_date("date_id"))
+    new = transactions.dropDuplicates(["transaction_id"]).join(known, "transaction_id", "left_anti").withColumn("sale_date", day)
 
     # Rebalancing gives each month few files, and a month with very many lines several tasks.
     dated = new.where("sale_date IS NOT NULL").withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))

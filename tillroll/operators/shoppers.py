@@ -56,7 +56,9 @@ def card_segments(transactions: DataFrame, as_of: str | None = None) -> DataFram
     cards = (lines.groupBy("card_id", "sale_date").agg(*merged_money_sums())
              .groupBy("card_id").agg(F.max("sale_date").alias("last_sale_date"), F.count(F.lit(1)).alias("visit_days"), *merged_money_sums())
              .select("card_id", "last_sale_date", F.datediff(latest, "last_sale_date").alias("recency_days"), "visit_days",
-                     F.coalesce(rounded_total(), F.lit(0.0)).alias("net_spend")))
+                     F.coalesce(rounded_total(), F.lit(0.0)).alias("net_spend"))
+             # One row per card, kept: each score reads all cards again, but not their sales.
+             .checkpoint())
     value = F.col("_value")
     cards = _score(cards, "last_sale_date", "recency_score", value)
     cards = _score(cards, "visit_days", "frequency_score", value)
