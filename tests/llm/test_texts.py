@@ -136,3 +136,16 @@ def test_chats(spark):
     assert '{"arguments":{"a":1,"b":2},"id":"c1","name":"add"}' in ordered[1].record
     assert [row.problem for row in ordered] == [None, "arguments.a: not of type integer", None, None, None, "no call asked for this result"]
     assert len(found) == len(rows)
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<table><tr><td><h1>Title</h1><p>One.</p><p>Two.</p><ul><li>a</li><li>b</li></ul></td></tr></table>", "Title\n\nOne.\n\nTwo.\n\n- a\n- b"),
+    ("<head><title>t</title><a>link</a> text", "link text"),
+    ("<head><title>t</title> text", "text"),
+    ("a<br><br>b<br>c", "a\n\nb\nc"),
+    ("<table><tr><td rowspan=2>A<td>bb<tr><td>c<tr><td colspan='2'>wide one<td>e</table>", "A  bb\n   c\nwide one  e"),
+    ("<p>x<svg><title>no</title><text>hi</text><text>you</text></svg> <select><option>1<option selected>2</select> y", "x hi you 2 y"),
+    ("<select><option>1<option>2</select>", "1"),
+])
+def test_layout_as_a_reader_sees_it(page, text):
+    assert page_text(page) == text

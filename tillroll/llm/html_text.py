@@ -29,7 +29,10 @@ _SPACES = re.compile(r"[ \t\n\r\f]+")
 # Elements without content, elements whose content is text only, and elements never shown.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-_UNSEEN = frozenset("head script style template noscript iframe noembed noframes datalist object video audio canvas svg select".split())
+_UNSEEN = frozenset("""head title script style template noscript iframe noembed noframes datalist object video audio canvas
+    defs desc metadata""".split())
+# What can stand in a head; anything else closes it.
+_HEAD = frozenset("base link meta noscript script style template title".split())
 # Blocks, and those of them that stand apart by an empty line.
 _BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tr ul""".split())
@@ -71,11 +74,13 @@ def _tree_events(page: str) -> Iterator[tuple[str, str, str]]:
     at = 0
     while at < len(page):
         tag = _TOKEN.search(page, at)
+        text = page[at:tag.start() if tag else len(page)]
+        if text and opened and opened[-1] == "head" and not text.isspace():
+            yield from close_to(len(opened) - 1)
+        if text:
+            yield "text", text, ""
         if tag is None:
-            yield "text", page[at:], ""
             break
-        if tag.start() > at:
-            yield "text", page[at:tag.start()], ""
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
@@ -84,7 +89,7 @@ def _tree_events(page: str) -> Iterator[tuple[str, str, str]]:
             if depth is not None:
                 yield from close_to(depth)
             continue
-        if held.get("head") and name in _BLOCKS:
+        if held.get("head") and (name in _BLOCKS or opened[-1] == "head" and name not in _HEAD):
             yield from close_to(opened.index("head"))
         closed, shields = _CLOSES.get(name, (frozenset(), frozenset()))
         depth = innermost(closed, shields)
@@ -115,6 +120,12 @@ def _hidden(name: str, attributes: str) -> bool:
             or name == "input" and found.get("type", "").lower() == "hidden")
 
 
+def _span(attributes: str, name: str, most: int) -> int:
+    """How many columns or rows a table cell takes."""
+    found = re.search(rf"\b{name}\s*=\s*[\"']?\s*(\d{{1,9}})", attributes, re.I)
+    return min(max(int(found[1]), 1), most) if found else 1
+
+
 class _Layout:
     """Lines of one flow of text: the page, or one table cell."""
 
@@ -124,6 +135,7 @@ class _Layout:
         self._gap = False
         self.lists: list[int | None] = []  # per open list: its next number, None for bullets
         self._marker = ""
+        self._broken = False  # whether a br ended the last line
 
     def write(self, text: str, as_is: bool) -> None:
         if as_is:
@@ -135,10 +147,19 @@ class _Layout:
         elif text := _SPACES.sub(" ", text):
             if text != " " or self._line:
                 self._line.append(text)
+                self._broken = False
 
     def has_text(self) -> bool:
         return any(part.strip() for part in self._line)
 
+    def line_end(self) -> None:
+        """A br: the first ends the line, another right after it leaves a line empty."""
+        if self.has_text():
+            self.break_line()
+            self._broken = True
+        elif self._broken:
+            self._gap = True
+
     def break_line(self, apart: bool = False, always: bool = False) -> None:
         text = "".join(self._line)
         text = text.rstrip() if always else _SPACES.sub(" ", text).strip()
@@ -149,6 +170,7 @@ class _Layout:
             self.lines.append("  " * max(0, len(self.lists) - 1) + self._marker + text)
             self._marker = ""
         self._line = []
+        self._broken = False
         self._gap = self._gap or apart
 
     def item(self) -> None:
@@ -158,28 +180,57 @@ class _Layout:
         if number is not None:
             self.lists[-1] = number + 1
 
-    def table(self, rows: list[list[str]]) -> None:
-        """Rows under one another, each cell as wide as its column. Lines within cells are joined."""
+    def table(self, rows: list[list[tuple[list[str], int, int]]]) -> None:
+        """Rows of cells (lines, columns taken, rows taken) under one another, each column as wide as its cells.
+
+        A row with a cell of several lines is laid out cell after cell instead.
+        """
         widths: list[int] = []
+        taken: dict[int, int] = {}  # columns that cells of earlier rows reach into: for how many more rows
+        placed = []
         for row in rows:
-            widths += [0] * (len(row) - len(widths))
-            for column, cell in enumerate(row):
-                widths[column] = max(widths[column], len(cell))
+            column, cells = 0, []
+            blocked, taken = taken, {at: left - 1 for at, left in taken.items() if left > 1}
+            for lines, columns, down in row:
+                while column in blocked:
+                    column += 1
+                cells.append((column, columns, lines))
+                if down > 1:
+                    taken |= {at: down - 1 for at in range(column, column + columns)}
+                column += columns
+            placed.append(cells)
+        aligned = [cells for cells in placed if all(len(lines) < 2 for *_, lines in cells)]
+        # Cells of one column first; wider ones then stretch their last column if they have to.
+        for column, columns, lines in sorted((cell for cells in aligned for cell in cells), key=lambda cell: cell[1]):
+            widths += [0] * (column + columns - len(widths))
+            room = sum(widths[column:column + columns - 1]) + 2 * (columns - 1)
+            widths[column + columns - 1] = max(widths[column + columns - 1], len("".join(lines)) - room)
+        begins = [0]
+        for width in widths:
+            begins.append(begins[-1] + width + 2)
         self.break_line(apart=True)
-        for row in rows:
-            if any(row):
-                self._line = []
-                line = "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()
-                if self._gap and self.lines:
-                    self.lines.append("")
-                self._gap = False
-                self.lines.append(line)
+        for cells in placed:
+            if all(len(lines) < 2 for *_, lines in cells):
+                line = ""
+                for column, _, lines in cells:
+                    line = line.ljust(begins[column]) + "".join(lines)
+                self._add([line.rstrip()] if line.strip() else [])
+            else:
+                for *_, lines in cells:
+                    self._add(lines)
         self._gap = True
 
+    def _add(self, lines: list[str]) -> None:
+        if lines:
+            self.lines += [""] * (self._gap and bool(self.lines)) + lines
+            self._gap = len(lines) > 1
+
 
 def page_text(page: str) -> str:
     """All visible text of an HTML page; see ``extract_text`` for the layout."""
     flows, tables, unseen, preserved = [_Layout()], [], 0, 0
+    spans: list[tuple[int, int]] = []  # of the open table cells
+    choices: list[list[tuple[bool, str]]] = []  # per open select: its options, and whether they are selected
     stack: list[bool] = []
     for kind, value, attributes in _tree_events(page):
         flow = flows[-1]
@@ -193,7 +244,15 @@ def page_text(page: str) -> str:
                 continue
             preserved += value == "pre"
             if value == "br":
-                flow.break_line()
+                flow.line_end()
+            elif value == "select":
+                choices.append([])
+                flows.append(_Layout())
+            elif value == "option" and choices:
+                choices[-1].append(("selected" in {key.lower() for key, _ in _ATTRIBUTE.findall(attributes)}, ""))
+                flows.append(_Layout())
+            elif value == "text":  # of a drawing
+                flow.write(" ", False)
             elif value == "table":
                 flow.break_line(apart=True)
                 tables.append([])
@@ -203,6 +262,7 @@ def page_text(page: str) -> str:
                 if not tables[-1]:
                     tables[-1].append([])
                 flows.append(_Layout())
+                spans.append((_span(attributes, "colspan", 1000), _span(attributes, "rowspan", 65534)))
             elif value == "li":
                 flow.item()
             elif value in _BLOCKS:
@@ -214,9 +274,18 @@ def page_text(page: str) -> str:
             unseen -= own
             if was_unseen:
                 continue
-            if value in ("td", "th") and tables and len(flows) > 1:
+            if value == "option" and choices:
+                flow.break_line()
+                choices[-1][-1] = (choices[-1][-1][0], " ".join(flows.pop().lines))
+            elif value == "select" and choices:
+                # The last selected option shows, or else the first.
+                flows.pop()
+                options = choices.pop()
+                shown = [text for selected, text in options if selected][-1:] or [text for _, text in options[:1]]
+                flows[-1].write("".join(shown), False)
+            elif value in ("td", "th") and tables and len(flows) > 1:
                 flow.break_line()
-                tables[-1][-1].append(" ".join(filter(None, (line.strip() for line in flows.pop().lines))))
+                tables[-1][-1].append((flows.pop().lines, *spans.pop()))
             elif value == "table" and tables:
                 flow.table(tables.pop())
             elif value in _BLOCKS and value not in ("tr", "hr"):
@@ -233,8 +302,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks stand on lines of their own, paragraphs, headings, lists and tables with an empty
     line around them; items begin with ``- `` or their number, indented by level; table cells
-    line up in columns, two spaces apart; ``pre`` keeps its white space. The head, scripts,
-    styles and elements hidden by attribute or style are left out. A NULL or empty page has
+    line up in columns, two spaces apart, unless they hold several lines, which then follow one
+    another; ``pre`` keeps its white space. Of a choice, the selected
+    option shows. The head, scripts, styles and elements hidden by attribute or style are left out. A NULL or empty page has
     an empty text; a page without tags is its text. Rows are taken one by one, so repeated
     rows and NULL ids stay.
     """
