@@ -46,6 +46,7 @@ CASES = [
     ("card_retention", shoppers.card_retention, shoppers.CARD_RETENTION_SQL, False),
     ("products_bought_together", shoppers.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     ("sales_with_card_tier", shoppers.sales_with_card_tier, shoppers.SALES_WITH_CARD_TIER_SQL, False),
+    ("refund_matching", shoppers.refund_matching, shoppers.REFUND_MATCHING_SQL, False),
     ("sales_subtotals", sales.sales_subtotals, sales.SALES_SUBTOTALS_SQL, False),
     ("folder_sizes", catalog.folder_sizes, catalog.FOLDER_SIZES_SQL, False),
     ("transactions_load", tables.transactions_load, tables.TRANSACTIONS_LOAD_SQL, False),

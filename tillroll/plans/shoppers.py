@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cards, sequences
+from tillroll.operators import baskets, cards, refunds, returning, sequences
 from tillroll.operators import shoppers as ops
 from tillroll.plans.sql import SALE_DATE
 from tillroll.plans.workspace import fresh_folder
@@ -60,6 +60,24 @@ FROM lines l LEFT JOIN given g ON g.card_id = l.card_id AND l.sale_date IS NOT N
 QUALIFY row_number() OVER (PARTITION BY l.transaction_id ORDER BY g.issued_on DESC NULLS LAST) = 1
 """
 
+REFUND_MATCHING_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT ON (transaction_id) transaction_id, card_id, Product_Code, {SALE_DATE} AS sale_date, CAST(quantity AS BIGINT) AS units, net_spend_amt
+  FROM transactions),
+known AS (SELECT * FROM lines WHERE units <> 0 AND card_id IS NOT NULL AND Product_Code IS NOT NULL AND sale_date IS NOT NULL),
+balances AS (
+  SELECT *, sum(units) OVER (PARTITION BY card_id, Product_Code ORDER BY sale_date, units < 0, transaction_id ROWS UNBOUNDED PRECEDING) AS balance FROM known),
+short AS (
+  SELECT *, greatest(0, -min(balance) OVER (PARTITION BY card_id, Product_Code ORDER BY sale_date, units < 0, transaction_id ROWS UNBOUNDED PRECEDING)) AS missing
+  FROM balances),
+held AS (
+  SELECT transaction_id, missing - lag(missing, 1, 0) OVER (PARTITION BY card_id, Product_Code ORDER BY sale_date, units < 0, transaction_id) AS unmatched
+  FROM short)
+SELECT transaction_id, card_id, Product_Code, sale_date, -units AS returned_units, CAST(-units - unmatched AS BIGINT) AS matched_units,
+       CAST(unmatched AS BIGINT) AS unmatched_units, net_spend_amt
+FROM lines LEFT JOIN held USING (transaction_id) WHERE units < 0
+"""
+
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of every loyalty card, with scores from 1 to 5."""
@@ -93,3 +111,13 @@ def basket_value_spread(spark: SparkSession, data_dir: str, first_day: str | Non
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that at least a twentieth of all cards bought one after another."""
     return sequences.purchase_sequences(read_table(spark, data_dir, "transactions"))
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the units that earlier purchases on the same card account for."""
+    return refunds.refund_matching(read_table(spark, data_dir, "transactions"))
+
+
+def card_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each loyalty card is to be used again within four weeks."""
+    return returning.card_return_forecast(read_table(spark, data_dir, "transactions"))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import forecast, loading, misspellings, profile
+from tillroll.operators import effects, forecast, loading, misspellings, profile
 from tillroll.plans.sql import SALE_DATE
 from tillroll.plans.workspace import fresh_folder
 from tillroll.sources.tables import TABLES, read_table
@@ -60,3 +60,8 @@ def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelt_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare countries and product codes that are one typing slip away from a frequent one."""
     return misspellings.misspelt_values(read_table(spark, data_dir, "transactions"))
+
+
+def category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each country, product and store adds to a till line's net spend when the others are held equal."""
+    return effects.category_effects(read_table(spark, data_dir, "transactions"))
