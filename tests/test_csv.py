@@ -151,6 +151,18 @@ def test_decimal_commas_do_not_hide_semicolons(spark, tmp_path):
         assert {r["separator"] for r in rows} == {";"} and len(rows) == text.split("\n")[0].count(";") + 1
 
 
+def test_numbers_with_decimal_commas_are_numbers(spark, tmp_path):
+    path = _write(tmp_path, "comma.csv", "id;amount;total;code;day\n1;2,5;1.234,50;1,2,3;1.2.2011\n2;-3;12;4;31.12.2011\n3;;1.000.000,1;;\n")
+    rows = {r["name"]: (r["type"], r["decimal_mark"], r["date_layout"]) for r in inspect_csv(spark, path, header=None).collect()}
+    assert rows == {"id": ("integer", None, None), "amount": ("double", ",", None), "total": ("double", ",", None),
+                    "code": ("string", None, None), "day": ("string", None, "d.M.yyyy")}
+
+
+def test_first_line_of_numbers_is_data(spark, tmp_path):
+    path = _write(tmp_path, "wide.csv", "1.5,x\n2,y\n3,z\n")
+    assert [(r["name"], r["type"]) for r in inspect_csv(spark, path, header=None).collect()] == [("_c0", "double"), ("_c1", "string")]
+
+
 def test_report_takes_sale_dates_from_their_text(spark, tmp_path):
     path = tmp_path / "transactions.csv"
     path.write_text("date_id,net_spend_amt\n08:26:00,1\n2011-05,2\n2011-1-5,4\n2011-01-31T23:30:00-05:00,8\n")

@@ -82,7 +82,7 @@ def read_csv(spark: SparkSession, path: str | list[str], *, header: bool = True,
 
 
 # What the text of a typed column must look like, by the type that was inferred.
-_TYPE_FORMS = {
+TYPE_FORMS = {
     "double": r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z",
     "date": r"^\s*\d{4}-\d{2}-\d{2}\s*\z",
     "timestamp": r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}\S*(\s?\S+)?)?\s*\z",
@@ -91,8 +91,8 @@ _TYPE_FORMS = {
 
 def _misread_columns(schema: StructType, texts: DataFrame) -> list[str]:
     """Columns typed as a number or date although some of their text is neither (one pass)."""
-    checked = [(k, f.name, _TYPE_FORMS[f.dataType.typeName()]) for k, f in enumerate(schema.fields)
-               if f.dataType.typeName() in _TYPE_FORMS]
+    checked = [(k, f.name, TYPE_FORMS[f.dataType.typeName()]) for k, f in enumerate(schema.fields)
+               if f.dataType.typeName() in TYPE_FORMS]
     if not checked:
         return []
     renamed = texts.toDF(*[f"c{k}" for k in range(len(texts.columns))])

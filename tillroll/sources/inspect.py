@@ -8,20 +8,21 @@ inferring types:
    UTF-8 or NUL characters, and per candidate separator its most common count
    per line;
 2. Spark infers the types from all records;
-3. text columns are tested against common date layouts in one aggregation
-   pass over all rows, so a date column stored as text is reported with its
-   layout.
+3. text columns are tested against common date layouts and for numbers with a
+   decimal comma in one aggregation pass over all rows, so a date column stored
+   as text is reported with its layout, and ``1.234,50`` as a number.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.sources.csv import SCHEMA_ROW, infer_csv_schema, read_csv, schema_rows
+from tillroll.sources.csv import SCHEMA_ROW, TYPE_FORMS, infer_csv_schema, read_csv, schema_rows
 
 # Separators tried, in order of preference when equally consistent.
 CANDIDATE_SEPARATORS = (";", ",", "\t", "|")
@@ -30,6 +31,10 @@ CANDIDATE_SEPARATORS = (";", ",", "\t", "|")
 CANDIDATE_LAYOUTS = ("d/M/yyyy", "d/M/yyyy H:mm", "d/M/yyyy H:mm:ss", "M/d/yyyy", "M/d/yyyy H:mm",
                      "d.M.yyyy", "d-M-yyyy", "yyyy/M/d", "yyyyMMdd")
 
+# Numbers as much of Europe writes them: a decimal comma, and dots between thousands or none.
+DECIMAL_COMMA = ","
+_COMMA_NUMBER = r"^[-+]?(\d+|\d{1,3}(\.\d{3})+)(,\d+)?\z"
+
 _BOM = "\ufeff"  # byte-order mark some editors put before the header
 
 
@@ -72,56 +77,57 @@ def separator_from(modes: dict[str, int]) -> str:
     return best if modes.get(best, 0) > 0 else ","
 
 
-def date_layouts(df: DataFrame, layouts: tuple[str, ...] = CANDIDATE_LAYOUTS) -> dict[str, str]:
-    """For each text column, the first layout that parses every non-empty value.
+def text_formats(df: DataFrame, layouts: tuple[str, ...] = CANDIDATE_LAYOUTS) -> dict[str, str]:
+    """For each text column, what every non-empty value is: the first date layout that fits
+    them all, or ``,`` for numbers of which some have a decimal comma. Columns of other text are left out.
 
-    All columns and layouts are tested in a single aggregation over all rows.
+    All columns and formats are tested in a single aggregation over all rows.
     """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not text_cols:
+    places = [i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, StringType)]
+    if not places:
         return {}
     checks = []
-    for i, name in enumerate(text_cols):
-        value = F.col(f"`{name}`")
-        filled = value.isNotNull() & (F.trim(value) != "")
-        checks.append(F.count_if(filled).alias(f"n{i}"))
-        for j, layout in enumerate(layouts):
-            parsed = F.try_to_timestamp(F.trim(value), F.lit(layout)).isNotNull()
-            checks.append(F.count_if(filled & parsed).alias(f"n{i}_{j}"))
-    counts = df.agg(*checks).first()
-    found = {}
-    for i, name in enumerate(text_cols):
-        filled = counts[f"n{i}"]
-        for j, layout in enumerate(layouts):
-            if filled and counts[f"n{i}_{j}"] == filled:
-                found[name] = layout
-                break
-    return found
-
-
-def has_header(spark: SparkSession, path: str, **options) -> bool:
+    for i in places:
+        value = F.nullif(F.trim(F.col(f"c{i}")), F.lit(""))
+        fits = {layout: F.try_to_timestamp(value, F.lit(layout)).isNotNull() for layout in layouts}
+        fits[DECIMAL_COMMA] = value.rlike(_COMMA_NUMBER)
+        checks += [F.every(F.when(value.isNotNull(), fit)).alias(f"c{i} {form}") for form, fit in fits.items()]
+        checks.append(F.some(F.contains(value, F.lit(DECIMAL_COMMA))).alias(f"c{i} has comma"))
+    found = df.toDF(*[f"c{i}" for i in range(len(df.columns))]).agg(*checks).first()
+    forms = {}
+    for i in places:
+        fitting = [form for form in layouts if found[f"c{i} {form}"]]
+        if found[f"c{i} has comma"] and found[f"c{i} {DECIMAL_COMMA}"]:
+            fitting.append(DECIMAL_COMMA)
+        if fitting:
+            forms[df.columns[i]] = fitting[0]
+    return forms
+
+
+def has_header(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> bool:
     """Whether the first line names the columns rather than holding data.
 
-    Types are inferred twice, with and without a header row (two inference jobs,
-    run concurrently). A header shows as a column that is typed without its
-    first line but text with it. Files of text columns only are taken to have
-    a header, the usual case.
+    A header shows as text above a column of numbers, dates or truth values. Files of text
+    columns only are taken to have a header, the usual case. ``schema`` is the one inferred
+    from the records after the first line, if it is known already.
     """
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        named_job = pool.submit(infer_csv_schema, spark, path, header=True, **options)
-        raw_job = pool.submit(infer_csv_schema, spark, path, header=False, **options)
-        named, raw = named_job.result(), raw_job.result()
-    text_only = all(isinstance(f.dataType, StringType) for f in raw.fields)
-    return text_only or any(isinstance(r.dataType, StringType) and not isinstance(n.dataType, StringType)
-                            for n, r in zip(named.fields, raw.fields))
+    schema = schema or infer_csv_schema(spark, path, header=True, **options)
+    typed = [i for i, field in enumerate(schema.fields) if not isinstance(field.dataType, StringType)]
+    if not typed:
+        return True
+    forms = (*TYPE_FORMS.values(), r"(?i)^(true|false)\z")
+    is_value = [reduce(or_, [F.col(f"_c{i}").rlike(form) for form in forms]) for i in typed]
+    first = read_csv(spark, path, header=False, infer_schema=False, **options).select(is_value).first()
+    return first is None or False in first
 
 
 def inspect_csv(spark: SparkSession, path: str, *, encoding: str | None = None,
                 sep: str | None = None, header: bool | None = True) -> DataFrame:
     """Describe any CSV input: one row per column.
 
-    Columns ``position, name, nullable, type, date_layout, separator, encoding``;
-    ``date_layout`` names the layout of a text column holding dates, else NULL.
+    Columns ``position, name, nullable, type, date_layout, separator, encoding, decimal_mark``;
+    ``date_layout`` names the layout of a text column holding dates, else NULL. Columns of
+    numbers with a decimal comma have type ``double`` and ``decimal_mark`` ``,``, others NULL.
     ``header=None`` detects whether the first line is a header (see :func:`has_header`).
     """
     if encoding is None or sep is None:
@@ -129,15 +135,22 @@ def inspect_csv(spark: SparkSession, path: str, *, encoding: str | None = None,
         sniffed = sniff_lines(spark, path)
         encoding = encoding or encoding_from(sniffed)
         sep = sep or separator_from(sniffed["modes"])
+    shape = {"sep": sep, "encoding": encoding}
+    schema = infer_csv_schema(spark, path, header=header is not False, **shape)
     if header is None:
-        header = has_header(spark, path, sep=sep, encoding=encoding)
-    df = read_csv(spark, path, header=header, sep=sep, encoding=encoding)
-    renamed = {c: c.lstrip(_BOM) for c in df.columns if c.startswith(_BOM)}
-    df = df.withColumnsRenamed(renamed) if renamed else df
-    layouts = date_layouts(df)
-    rows = [(*row, layouts.get(row[1]), sep, encoding) for row in schema_rows(df.schema)]
+        header = has_header(spark, path, schema, **shape)
+        if not header:
+            schema = infer_csv_schema(spark, path, header=False, **shape)
+    forms = text_formats(read_csv(spark, path, header=header, schema=schema, **shape))
+    rows = []
+    for position, name, nullable, kind in schema_rows(schema):
+        form = forms.get(name)
+        comma = form == DECIMAL_COMMA
+        rows.append((position, name.lstrip(_BOM), nullable, "double" if comma else kind, None if comma else form, sep, encoding,
+                     DECIMAL_COMMA if comma else None))
     return spark.createDataFrame(rows, StructType([
         *SCHEMA_ROW.fields,
         StructField("date_layout", StringType(), True),
         StructField("separator", StringType(), False),
-        StructField("encoding", StringType(), False)]))
+        StructField("encoding", StringType(), False),
+        StructField("decimal_mark", StringType(), True)]))
