@@ -118,7 +118,7 @@ def has_header(spark: SparkSession, path: str, schema: StructType | None = None,
     forms = (*TYPE_FORMS.values(), r"(?i)^(true|false)\z")
     is_value = [reduce(or_, [F.col(f"_c{i}").rlike(form) for form in forms]) for i in typed]
     first = read_csv(spark, path, header=False, infer_schema=False, **options).select(is_value).first()
-    return first is None or False in first
+    return first is None or any(value is False for value in first)
 
 
 def inspect_csv(spark: SparkSession, path: str, *, encoding: str | None = None,
