@@ -124,6 +124,22 @@ def test_similar_documents(spark, monkeypatch, length, percent):
     assert similarity_join.link_similar(docs.limit(0)).count() == 0
 
 
+def test_searches_grow_with_a_group_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "GROUP_SHINGLES", 2000)
+
+    def searches(sets, apart):
+        members = spark.range(sets).selectExpr(
+            "id AS doc", "id AS same", "100L AS size", "7L AS group", f"{sets // 10}L AS parts", f"pmod(xxhash64(id), {sets // 10}) AS part",
+            f"if(id < {apart}, id, {sets}L) AS known")
+        within, across = similarity_join._within_parts(members), similarity_join._across_parts(members)
+        return [found.selectExpr("coalesce(sum(size(searches)), 0)").first()[0] for found in (within, across)]
+
+    small, large = searches(1000, 0), searches(8000, 0)
+    assert large[0] < 10 * small[0] and small[1] == large[1] == 0
+    # Three sets apart from the template meet every part once.
+    assert searches(1000, 3)[1] <= 1000 + 3 * 100
+
+
 def test_one_row_of_each_kind_stays(spark):
     text, other, third = (_made_up_words(seed, 40) for seed in (50, 51, 52))
     rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, third), (3, None), (3, None), (4, "")]

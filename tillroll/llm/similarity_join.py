@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -106,11 +106,11 @@ class SignatureTree:
         overlap = int(np.bitwise_count(bits[a] & bits[b]).sum()) + min(excess[a], excess[b])
         return overlap * (1 + threshold) >= threshold * (least[a] + least[b]) - 1e-6
 
-    def links(self, percent: int) -> list[tuple[int, int]]:
-        """Pairs of sets that link and together connect all that links connect; pairs already
-        connected are not compared."""
+    def links(self, percent: int, known: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of sets that link and, with the components ``known`` so far, connect all that
+        links connect; pairs already connected are not compared."""
         threshold, found = percent / 100, []
-        group = np.arange(len(self.sets))
+        group = np.unique(known, return_inverse=True)[1][self.order]
         stack = [(len(self.levels) - 1, 0, 0)]
         while stack:
             level, a, b = stack.pop()
@@ -185,41 +185,81 @@ def _placed_in_components(docs: DataFrame, shingle_words: int, percent: int) ->
 
 
 def _tree_links(rows: DataFrame, filled: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) between distinct sets, each group searched with a signature tree.
+    """Links (a, b) between distinct sets that connect all that links connect.
 
-    A group with more than GROUP_SHINGLES shingles is dealt into parts, and every two parts are
-    searched together, so no task holds more than a bounded number of sets."""
+    Groups are searched with signature trees. One with more than GROUP_SHINGLES shingles is dealt
+    into parts, so that a task holds a bounded number of sets. What the parts' own links leave
+    apart from the group's largest component is then compared with every part. The work so grows
+    with the group where one template made most of it, and no pair goes unchecked."""
     members = (filled.groupBy("same").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size"))
-               .join(groups.withColumnRenamed("node", "same"), "same"))
-    parts = members.groupBy("component").agg(F.ceil(F.sum("size") * 2 / GROUP_SHINGLES).alias("parts"))
-    members = members.join(parts, "component").withColumn("part", F.when(F.col("parts") < 3, 0).otherwise(F.pmod(F.xxhash64("same"), "parts")))
-    other = F.when(F.col("parts") < 3, F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    members = members.withColumn("searches", F.transform(other, lambda part: F.xxhash64(
-        "component", F.least(part, F.col("part")), F.greatest(part, F.col("part"))))).select("doc", "same", "size", "searches").checkpoint()
+               .join(groups.withColumnRenamed("node", "same"), "same").withColumnRenamed("component", "group").checkpoint())
+    # Stored, as adaptive execution can't split a join with an aggregate on the same key.
+    parts = members.groupBy("group").agg(F.ceil(F.sum("size") * 2 / GROUP_SHINGLES).alias("parts"))
+    parts = parts.withColumn("parts", F.when(F.col("parts") < 3, 1).otherwise(F.col("parts"))).checkpoint()
+    members = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("same"), "parts"))
+
+    links = _searched(rows, _within_parts(members), shingle_words, percent)
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return links
+    links = links.checkpoint()
+    joined = components(links).select(F.col("node").alias("same"), F.col("component").alias("known"))
+    large = large.join(joined, "same", "left").withColumn("known", F.coalesce("known", "same")).checkpoint()
+    return links.unionByName(_searched(rows, _across_parts(large), shingle_words, percent))
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
+
+
+def _within_parts(members: DataFrame) -> DataFrame:
+    """Search each part by itself. About an eighth of a part's size is sets that all parts of the
+    group hold; they connect what the parts find."""
+    shared = (F.col("parts") > 1) & (F.pmod(F.xxhash64(F.lit(1), "same"), 8 * F.col("parts")) == 0)
+    parts = F.when(shared, _numbers("parts")).otherwise(F.array("part"))
+    return members.select("doc", "same", "size", F.col("same").alias("known"),
+                          F.transform(parts, lambda part: F.xxhash64("group", part)).alias("searches"))
+
+
+def _across_parts(members: DataFrame) -> DataFrame:
+    """Search the sets outside their group's largest component (``known``) with each part."""
+    sizes = members.groupBy("group", "known").agg(F.sum("size").alias("size"))
+    apart = (sizes.groupBy("group").agg(F.max_by("known", F.struct("size", "known")).alias("largest"), (F.sum("size") - F.max("size")).alias("rest"))
+             .where("rest > 0").select("group", "largest", F.ceil(F.col("rest") * 2 / GROUP_SHINGLES).alias("bundles")).checkpoint())
+    bundle = F.pmod(F.xxhash64(F.lit(2), "same"), "bundles")
+    met = F.transform(_numbers("bundles"), lambda other: F.xxhash64("group", "part", other))
+    meets = F.when(F.col("known") == F.col("largest"), F.array().cast("array<bigint>")).otherwise(
+        F.transform(_numbers("parts"), lambda part: F.xxhash64("group", part, bundle)))
+    return members.join(apart, "group").select("doc", "same", "size", "known", F.array_union(met, meets).alias("searches"))
+
+
+def _searched(rows: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) found among the ``members`` (doc, same, size, known, searches) of each search."""
+    members = members.checkpoint()
     total = members.agg(F.sum(F.col("size") * F.size("searches"))).first()[0] or 0
     tasks = 1 + total // GROUP_SHINGLES * 4
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             sets = [own.tobytes() for own in shingle_sets(data, offsets, shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column("same"), batch.column("searches"), pa.array(sets, pa.binary())],
-                                             names=["same", "searches", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("same", "known", "searches")), pa.array(sets, pa.binary())],
+                                             names=["same", "known", "searches", "shingles"])
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("search")
-        names, searches = table.column("same").to_numpy(), table.column("search").to_numpy()
+        names, known, searches = (table.column(name).to_numpy() for name in ("same", "known", "search"))
         sets = [np.frombuffer(own, np.uint64) for own in table.column("shingles").to_pylist()]
         bounds = [0, *(np.flatnonzero(np.diff(searches)) + 1).tolist(), len(sets)]
         links = [(names[a + x], names[a + y]) for a, b in zip(bounds, bounds[1:]) if b - a > 1
-                 for x, y in SignatureTree(sets[a:b]).links(percent)]
+                 for x, y in SignatureTree(sets[a:b]).links(percent, known[a:b])]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     # Equal rows share a key; one of them is enough.
-    return (rows.select("doc", "text").join(members, "doc").select("same", "searches", "text")
-            .mapInArrow(cut, "same bigint, searches array<bigint>, shingles binary")
-            .select("same", "shingles", F.explode("searches").alias("search"))
+    return (rows.select("doc", "text").join(members, "doc").select("same", "known", "searches", "text")
+            .mapInArrow(cut, "same bigint, known bigint, searches array<bigint>, shingles binary")
+            .select("same", "known", "shingles", F.explode("searches").alias("search"))
             .groupBy(F.pmod("search", F.lit(tasks)).alias("task")).applyInArrow(
-                lambda table: search(table.select(["same", "shingles", "search"])), "a bigint, b bigint"))
+                lambda table: search(table.select(["same", "known", "shingles", "search"])), "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
