@@ -82,6 +82,41 @@ def test_a_line_that_repeats_by_itself_is_removed(spark):
     assert sorted((r.doc_id, r.text, r.n_chars) for r in stage.collect()) == [(1, "a\nb", 3), (2, "c\nd", 3)]
 
 
+def _longest_runs(rows):
+    docs = {doc_id: [line for line in (text or "").split("\n") if line.strip()] for doc_id, text in rows}
+    places = defaultdict(list)
+    for doc_id, lines in sorted(docs.items()):
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                places[tuple(lines[start:end])].append(doc_id)
+    found = {}
+    for doc_id, lines in docs.items():
+        longest = [max((end - start for end in range(start + 1, len(lines) + 1) if len(places[tuple(lines[start:end])]) > 1), default=0)
+                   for start in range(len(lines))]
+        found[doc_id] = []
+        for start, length in enumerate(longest):
+            if length and (start == 0 or longest[start - 1] <= length):
+                copies = places[tuple(lines[start:start + length])]
+                found[doc_id].append((start, length, len(copies), copies[0]))
+    return found
+
+
+def test_longest_repeated_runs(spark, tmp_path):
+    source = random.Random(3)
+    shared = source.choices("abcdefgh", k=40)
+    rows = [(100, None), (101, "\n \n"), (102, "only here")]
+    for doc_id in range(30):
+        start = source.randrange(30)
+        rows.append((doc_id, "\n".join([*source.choices("abcxyz", k=source.randrange(4)), "", *shared[start:start + source.randrange(12)],
+                                        f"own {doc_id}", *"a" * source.randrange(6)])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    changed = line_dedup.documents_without_repeated_lines(spark, str(tmp_path)).collect()
+    assert {r.doc_id: [tuple(run) for run in r.repeated_runs] for r in changed} == _longest_runs(rows)
+    assert sorted(((r.doc_id, r.text) for r in changed), key=str) == _lines(rows, 1)
+    assert line_dedup.longest_repeated_runs(docs.where("doc_id > 100")).count() == 0
+
+
 def _linked(rows, length, percent):
     sets = []
     for _, text in rows:
