@@ -174,3 +174,18 @@ def test_path_below_any_root(spark):
     df = spark.createDataFrame([("s3a://bucket/a/b.csv",), ("hdfs://data/data/b.csv",)], "path string")
     assert df.select(csv_source.path_below(df.path, "s3a://bucket")).first()[0] == "a/b.csv"
     assert df.select(csv_source.path_below(df.path, "hdfs://data/data")).collect()[1][0] == "b.csv"
+
+
+@pytest.mark.parametrize("last,tasks", [('9,"a, ""b"""', 5), ('9,"two\nlines"', 1), ('9,5" pipe', 1)])
+def test_large_file_is_shared_by_tasks_if_records_are_lines(spark, tmp_path, monkeypatch, last, tasks):
+    path = _write(tmp_path, "large.csv", "id,note\n" + '1,"x, y"\n' * 3000 + last + "\n")
+    expected = sorted(map(tuple, csv_source.read_csv(spark, path).collect()))
+    monkeypatch.setattr(csv_source, "LARGE_FILE_BYTES", 1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "6000")
+    try:
+        found = csv_source.read_csv(spark, path)
+        assert found.rdd.getNumPartitions() == tasks
+        assert sorted(map(tuple, found.collect())) == expected and len(expected) == 3001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -6,9 +6,10 @@ are doubled (RFC 4180), so ``escape='"'`` is the default here.
 
 Type inference is Spark's own, run as a distributed job over every record
 (no sampling). With ``multiLine`` on, Spark cannot split a file, so a file is
-one task: keep large exports as many files, or pass ``multi_line=False`` when
-no field contains a line break. Passing ``schema`` skips inference altogether,
-so the data is read once.
+one task. Files above LARGE_FILE_BYTES are therefore first looked through: if
+every record stands on a line of its own, many tasks share them. Keep larger
+exports with line breaks in their fields as many files. Passing ``schema`` skips
+inference altogether, so the data of smaller files is read once.
 
 Schema reports are built from each input's ``StructType``: metadata of a few
 rows per file, never data rows.
@@ -45,6 +46,9 @@ SCHEMA_ROW = StructType([
     StructField("type", StringType(), False),
 ])
 
+# Files of this size are worth a look at whether several tasks can share them.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
 # How many schema inferences run at once when several inputs are described.
 _PARALLEL_INFERENCES = 8
 
@@ -67,6 +71,8 @@ def read_csv(spark: SparkSession, path: str | list[str], *, header: bool = True,
     opts = dict(CSV_READ_DEFAULTS, header=header, inferSchema=infer_schema and schema is None,
                 multiLine=multi_line)
     opts.update(options)
+    if multi_line and _has_large_file(spark, path) and _records_are_lines(spark, path, opts):
+        opts["multiLine"] = False
     reader = spark.read.options(**{k: _option_text(v) for k, v in opts.items()})
     if schema is not None:
         reader = reader.schema(schema).option("mode", "PERMISSIVE")
@@ -81,6 +87,29 @@ def read_csv(spark: SparkSession, path: str | list[str], *, header: bool = True,
     return texts.schema(StructType(fields)).csv(path)
 
 
+def _has_large_file(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether any file is larger than LARGE_FILE_BYTES (lists the files, reads none)."""
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > LARGE_FILE_BYTES).select("length").isEmpty()
+
+
+def _records_are_lines(spark: SparkSession, path: str | list[str], opts: dict) -> bool:
+    """Whether reading line by line gives the same records (one pass, split among tasks).
+
+    Each line must consist of whole fields, quoted as RFC 4180 has it. Layouts in which that
+    cannot be told from the quotes are left to the reader for records of several lines.
+    """
+    known = {*CSV_READ_DEFAULTS, "sep", "encoding"}
+    if not known.issuperset(opts) or opts["escape"] != '"' or str(opts.get("encoding", "UTF-8")).upper() not in ("UTF-8", "ISO-8859-1"):
+        return False
+    sep = rf"\Q{opts.get('sep', ',')}\E"
+    line = F.col("value")
+    unquoted = F.regexp_replace(line, rf'(?<=^|{sep})"[^"]*+(?:""[^"]*+)*+"(?={sep}|\r?\z)', "")
+    # A carriage return within a line or a line of white space would be read differently.
+    odd = (line.contains('"') & unquoted.contains('"')) | line.rlike(r"\r(?!\z)|^(?!\r?\z)[\x00-\x20]+\z")
+    return spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
 # What the text of a typed column must look like, by the type that was inferred.
 TYPE_FORMS = {
     "double": r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z",
