@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
+from bisect import insort
 from datetime import date
 from itertools import pairwise
 from statistics import median
@@ -21,23 +21,17 @@ CUT_COST = 5
 
 def _spreads(values: list[int]) -> list[int]:
     """For each length from 1 on, the sum of absolute differences of the first values to their median."""
-    low, high, low_sum, high_sum, found = [], [], 0, 0, []
-    for value in values:
-        if low and value > -low[0]:
-            heapq.heappush(high, value)
-            high_sum += value
-        else:
-            heapq.heappush(low, -value)
-            low_sum += value
-        if len(high) > len(low):
-            moved = heapq.heappop(high)
-            heapq.heappush(low, -moved)
-            high_sum, low_sum = high_sum - moved, low_sum + moved
-        elif len(low) > len(high) + 1:
-            moved = -heapq.heappop(low)
-            heapq.heappush(high, moved)
-            high_sum, low_sum = high_sum + moved, low_sum - moved
-        found.append(high_sum - low_sum - (len(high) - len(low)) * -low[0])
+    ordered, spread, found = [], 0, []
+    for count, value in enumerate(values):
+        if count:
+            # A further value adds its distance to the middle of those before it.
+            low, high = ordered[(count - 1) // 2], ordered[count // 2]
+            if value < low:
+                spread += low - value
+            elif value > high:
+                spread += value - high
+        insort(ordered, value)
+        found.append(spread)
     return found
 
 
@@ -50,19 +44,24 @@ def level_breaks(values: list[int], least_days: int = LEAST_DAYS, cut_cost: int
     days = len(values)
     if days < 2 * least_days:
         return []
-    # Everything is multiplied by the number of differences, so that costs stay whole numbers.
-    cut = cut_cost * sum(abs(b - a) for a, b in pairwise(values))
-    best: dict[int, tuple[int, int, int]] = {days: (0, 0, days)}  # start: (cost, cuts, end of the first segment)
-    for start in range(days - least_days, -1, -1):
+    # Costs are multiplied by the number of differences, so that they stay whole numbers, and by ``days``
+    # to leave room for the number of cuts: the least sum then has the least cost and the fewest cuts.
+    scale = (days - 1) * days
+    cut = cut_cost * sum(abs(b - a) for a, b in pairwise(values)) * days + 1
+    last = days - least_days
+    after, ends = [0] * (days + 1), [days] * (days + 1)  # by start: cost of the rest with the cut before it, end of the first segment
+    for start in range(last, -1, -1):
         spreads = _spreads(values[start:])
-        options = [((days - 1) * spreads[-1], 0, days)]
-        options += [((days - 1) * spreads[end - start - 1] + cut + best[end][0], best[end][1] + 1, end)
-                    for end in range(start + least_days, days - least_days + 1)]
-        best[start] = min(options)
-    cuts, at = [], best[0][2]
+        least = spreads[-1] * scale
+        options = [spread * scale + rest for spread, rest in zip(spreads[least_days - 1:], after[start + least_days:last + 1])]
+        if options and min(options) < least:
+            least = min(options)
+            ends[start] = start + least_days + options.index(least)
+        after[start] = least + cut
+    cuts, at = [], ends[0]
     while at < days:
         cuts.append(at)
-        at = best[at][2]
+        at = ends[at]
     return cuts
 
 
