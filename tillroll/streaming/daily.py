@@ -49,14 +49,17 @@ def start_final_daily_sales(transactions: DataFrame, published: str, checkpoint:
         # What still arrives for a day closed by an earlier batch can only be a copy.
         fresh = (rows.where(~late & ~closed("_day", before))
                  .select("transaction_id", F.col("_day").alias("sale_date"), "net_spend_amt", F.lit(None).cast("date").alias("loaded_on")))
-        lines = carried.where("transaction_id IS NOT NULL").unionByName(fresh).dropDuplicates(["transaction_id"])
-        days = (lines.where(closed("sale_date", newest)).groupBy("sale_date")
+        lines = carried.where("transaction_id IS NOT NULL").unionByName(fresh)
+        # Copies share their sale date, so the lines of closed and of open days are each compared among themselves.
+        closing, staying = (lines.where(part).dropDuplicates(["transaction_id"])
+                            for part in (closed("sale_date", newest), ~closed("sale_date", newest)))
+        days = (closing.groupBy("sale_date")
                 .agg(F.count(F.lit(1)).alias("transaction_count"), *money_sums("net_spend_amt"))
                 .select("sale_date", "transaction_count", F.coalesce(rounded_total(), F.lit(0.0)).alias("net_spend")))
         write_batch(days, f"{published}/days", batch_id)
         write_batch(rows.where(late).select(batch.columns), f"{published}/late", batch_id)
         latest = spark.createDataFrame([(None, None, None, newest)], _OPEN_SCHEMA)
-        write_batch(lines.where(~closed("sale_date", newest)).unionByName(latest), f"{published}/open", batch_id)
+        write_batch(staying.unionByName(latest), f"{published}/open", batch_id)
         rows.unpersist()
         carried.unpersist()
 
