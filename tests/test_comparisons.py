@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from statistics import median
@@ -14,6 +15,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import physical_plan
 from tests.test_analysis import LOADED, SCHEMA, sales
 from tillroll.operators import baskets, breaks, cards, catalog, deliveries, misspellings, sequences, subtotals
 
@@ -68,6 +70,15 @@ def test_merged_summaries_stay_within_one_percent(spark, period):
             assert sum(s < value for s in sums) <= (q + 0.01) * n and sum(s <= value for s in sums) >= (q - 0.01) * n
 
 
+def test_basket_summaries_of_more_lines_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 100)
+    for lines in (190, 1001):
+        table = sales(spark, *[(n, "2011-05-01", n // 2, n % 7, "A", 1.0) for n in range(lines)])
+        plan = physical_plan(baskets.daily_basket_summaries(table))
+        tasks = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan)
+        assert sorted(tasks) == [("store_id", str(-(-lines // 100))), ("transaction_id", str(-(-lines // 100)))]
+
+
 def test_changes_between_deliveries(spark):
     def delivery(*rows):
         return spark.createDataFrame([(n, None, card, 1, item, "UK", 1, 1.0, LOADED) for n, card, item in rows], SCHEMA)

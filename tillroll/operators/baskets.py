@@ -15,6 +15,9 @@ from tillroll.functions.money import MONEY_PARTS, merged_money_sums, money_parts
 # Sketches of this size are off by less than half a percent of the baskets.
 SKETCH_SIZE = 1024
 
+# One task sorts out about so many till lines, so its memory stays the same however many there are.
+LINES_PER_TASK = 500_000
+
 
 def daily_basket_summaries(transactions: DataFrame) -> DataFrame:
     """``store_id, sale_date, basket_count, basket_values`` (a sketch), to be stored.
@@ -24,9 +27,13 @@ def daily_basket_summaries(transactions: DataFrame) -> DataFrame:
     baskets whose value is no number are left out.
     """
     parts = [part.alias(name) for part, name in zip(money_parts("net_spend_amt"), MONEY_PARTS)]
+    tasks = max(1, -(-transactions.count() // LINES_PER_TASK))
     lines = (transactions.select("transaction_id", "store_id", "card_id", sale_date("date_id").alias("sale_date"), *parts)
-             .dropna(subset=["store_id", "card_id", "sale_date"]).dropDuplicates(["transaction_id"]))
-    baskets = (lines.groupBy("store_id", "card_id", "sale_date").agg(*merged_money_sums())
+             .dropna(subset=["store_id", "card_id", "sale_date"])
+             .repartition(tasks, "transaction_id").dropDuplicates(["transaction_id"]))
+    # A store's day stays together, for its baskets as well as for its summary.
+    baskets = (lines.repartition(tasks, "store_id", "sale_date")
+               .groupBy("store_id", "card_id", "sale_date").agg(*merged_money_sums())
                .withColumn("value", F.coalesce(rounded_total(), F.lit(0.0))).where(~F.isnan("value")))
     return baskets.groupBy("store_id", "sale_date").agg(
         F.count(F.lit(1)).alias("basket_count"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("basket_values"))
