@@ -117,6 +117,16 @@ def test_longest_repeated_runs(spark, tmp_path):
     assert line_dedup.longest_repeated_runs(docs.where("doc_id > 100")).count() == 0
 
 
+def test_listing_runs_splits_the_texts_into_lines_once(spark, monkeypatch):
+    split, into_lines = [], line_dedup._lines
+    monkeypatch.setattr(line_dedup, "_lines", lambda docs: split.append(docs) or into_lines(docs))
+    rows = [(1, "a\nb\nc"), (2, "x\na\nb"), (2, "x\na\nb"), (3, "only here"), (3, "only here")]
+    changed = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), list_runs=True)
+    found = sorted((r.doc_id, r.text, [tuple(run) for run in r.repeated_runs]) for r in changed.collect())
+    assert found == [(1, "a\nb\nc", [(0, 2, 2, 1)]), (2, "x", [(1, 2, 2, 1)]), (2, "x", [(1, 2, 2, 1)]), (3, "only here", []), (3, "only here", [])]
+    assert len(split) == 1
+
+
 def _linked(rows, length, percent):
     sets = []
     for _, text in rows:

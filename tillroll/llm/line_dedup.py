@@ -28,13 +28,13 @@ _WHITE_SPACE = "".join(map(chr, [9, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0
 
 
 def _occurring_again(runs: DataFrame) -> DataFrame:
-    """The runs whose rank occurs more than once, with the place of its first occurrence.
+    """The runs whose rank occurs in more than one place, with the first of these places.
 
-    Counts are taken before the shuffle. They are stored, as adaptive execution splits a join
+    The first and last places are found before the shuffle. They are stored, as adaptive execution splits a join
     only where neither side still has to be grouped: a line that a third of all documents share
     is then dealt over many tasks."""
     place, folder = F.struct("doc_id", "version", "line"), fresh_folder(runs.sparkSession, "repeated-runs")
-    again = runs.groupBy("rank").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1").drop("times")
+    again = runs.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("NOT (first <=> last)").drop("last")
     again.write.parquet(folder)
     return runs.drop("first").join(runs.sparkSession.read.parquet(folder), "rank")
 
@@ -90,6 +90,11 @@ def _extended(found: DataFrame, ranks: DataFrame, by: int) -> DataFrame:
     return _stored(gone_on.unionByName(left_behind), "longest-runs")
 
 
+def _stored_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines that occur again, once for all exact repeats of a row."""
+    return _stored(_occurring_again(_lines(docs)).distinct(), "repeated-lines")
+
+
 def longest_repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, version, repeated_runs): the runs of lines that occur again in the corpus and
     lie in no longer such run of their document, for documents that have any.
@@ -98,7 +103,12 @@ def longest_repeated_runs(docs: DataFrame) -> DataFrame:
     n_copies in the corpus and the first_doc_id that holds it. Exact repeats of a row count as
     one document.
     """
-    levels = [_stored(_occurring_again(_lines(docs).distinct()).drop("first"), "runs")]
+    return _longest_runs(_stored_repeated_lines(docs))
+
+
+def _longest_runs(lines: DataFrame) -> DataFrame:
+    """:func:`longest_repeated_runs` from the stored lines that occur again."""
+    levels = [lines.drop("first")]
     while not levels[-1].isEmpty():
         levels.append(_stored(_occurring_again(_longer(levels[-1], 2 ** (len(levels) - 1))).drop("first"), "runs"))
     found = _starting(levels[-1])
@@ -119,7 +129,11 @@ def repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame
     ``version`` tells rows with one doc_id but different texts apart; rows equal in both
     count as one document.
     """
-    runs = _occurring_again(_lines(docs))
+    return _later_copies(_occurring_again(_lines(docs)), least_lines)
+
+
+def _later_copies(runs: DataFrame, least_lines: int) -> DataFrame:
+    """:func:`repeated_lines` from the lines that occur again."""
     length = 1
     while length < least_lines:
         # The last step overlaps, to reach a length that is no power of two.
@@ -141,9 +155,12 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES, list_
 
     ``list_runs`` adds repeated_runs, see :func:`longest_repeated_runs`; first copies are listed too.
     """
-    removed = repeated_lines(docs, least_lines)
-    if list_runs:
-        runs = longest_repeated_runs(docs).alias("l")
+    if not list_runs:
+        removed = repeated_lines(docs, least_lines)
+    else:
+        # The texts are split into lines and compared once for both.
+        lines = _stored_repeated_lines(docs)
+        removed, runs = _later_copies(lines, least_lines), _longest_runs(lines).alias("l")
         removed = (removed.alias("r").join(runs, F.expr("r.doc_id <=> l.doc_id AND r.version = l.version"), "full")
                    .selectExpr("coalesce(r.doc_id, l.doc_id) AS doc_id", "coalesce(r.version, l.version) AS version", "removed", "repeated_runs"))
     removed = removed.alias("r")
